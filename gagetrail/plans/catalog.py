@@ -22,17 +22,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagetrail.functions.text import strip
 from gagetrail.operators import cleaning, filters, quality, reshape
 from gagetrail.operators.aggregates import pivot_readings as _pivot
 from gagetrail.operators.joins import join_event_readings as _join_event_readings
 from gagetrail.operators.joins import join_gage_events as _join_gage_events
 from gagetrail.operators.sorts import order_by_recency as _order_by_recency
-from gagetrail.plans import sheet_batch, sheet_import, summary
-from gagetrail.plans.store import CalibrationStore
-from gagetrail.schemas import LAYOUT
+from gagetrail.operators import merge
+from gagetrail.operators.joins import salted_join
+from gagetrail.operators.keys import event_key, gage_key
+from gagetrail.operators.aggregates import load_counts
+from gagetrail.plans import audit, header_import, histories, sheet_batch, sheet_import, summary, sync
+from gagetrail.sources import workbooks
+from gagetrail.plans.store import CalibrationStore, TableState
+from gagetrail.schemas import GAGE_ATTRIBUTES, LAYOUT, READING_COLUMNS
 from gagetrail.session import work_dir
-from gagetrail.sources.tables import read_table
+from gagetrail.sources.tables import read_table, stored_gages, stored_table
 
 DEFAULT_LOAD_ID = "load-0001"
 DEFAULT_RUN_TS = "2027-01-01 00:00:00"
@@ -277,3 +281,230 @@ def import_calibrations(spark: SparkSession, folder: str) -> DataFrame:
         spark, _t(spark, folder, "calibration_rows"), store, DEFAULT_LOAD_ID, DEFAULT_RUN_TS)
     return result.events
 
+
+
+def _import_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return sheet_batch.import_batch(_t(spark, folder, "calibration_rows"))
+
+
+def _run_ts():
+    return F.lit(DEFAULT_RUN_TS).cast("timestamp_ntz")
+
+
+# -- table maintenance --------------------------------------------------------
+
+def upsert_gages(spark: SparkSession, folder: str) -> DataFrame:
+    """The gage table after merging the import's accepted rows by serial."""
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    gages = stored_gages(_t(spark, folder, "gage_registry"))
+    nxt = sheet_import.next_gages(gages, accepted, _run_ts())
+    return nxt.select("serial_number", *GAGE_ATTRIBUTES, "created_at")
+
+
+def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Gage and calibration ids of each accepted row of a load."""
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    registry = _t(spark, folder, "gage_registry").select(
+        F.col("serial_number").alias("_s"), F.col("id").cast("string").alias("_stored_id"))
+    joined = salted_join(accepted.select("_file", "_row", "serial_number"), registry,
+                         "serial_number", "_s", ["_file", "_row"], "left")
+    return joined.select(
+        "_file", "_row", "serial_number",
+        F.coalesce(F.col("_stored_id"), gage_key(F.col("serial_number"))).alias("gage_id"),
+        event_key(F.lit(DEFAULT_LOAD_ID), F.col("_file"), F.col("_row")).alias("calibration_id"),
+    )
+
+
+def append_calibrations(spark: SparkSession, folder: str) -> DataFrame:
+    """The calibration history after appending one event per accepted row."""
+    registry = _t(spark, folder, "gage_registry").select(
+        F.col("id").alias("_gid"), F.col("serial_number"))
+    events = _t(spark, folder, "calibration_events")
+    stored = salted_join(events, registry, "gage_id", "_gid", ["id"], "left").select(
+        F.lit("stored").alias("source"), "serial_number", "date_calibrated", "calibrated_by",
+        "created_at")
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    added = accepted.select(
+        F.lit("load").alias("source"), "serial_number", "date_calibrated", "calibrated_by",
+        _run_ts().alias("created_at"))
+    return stored.unionByName(added)
+
+
+def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings one load stores, keyed by sheet position, checkpoint and number."""
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    return reshape.unpivot_readings(
+        accepted.select("_file", "_row", *READING_COLUMNS), ["_file", "_row"]
+    ).select("_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"),
+             "value")
+
+
+def upsert_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The change set a sync batch applies to the flat table."""
+    accepted, _ = quality.quarantine(sheet_batch.sync_batch(_t(spark, folder, "calibration_rows")))
+    return sync.change_set(_t(spark, folder, "current_gages"), accepted, _run_ts())
+
+
+def sync_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat current-state table after syncing the sheet rows into it."""
+    store = new_store(spark, folder, "sync_current_state")
+    result = sync.sync_current_state(spark, _t(spark, folder, "calibration_rows"), store,
+                                     DEFAULT_RUN_TS, DEFAULT_LOAD_ID)
+    return result.table
+
+
+def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit times after an import (created_at of gages) and a sync (updated_at)."""
+    gages = upsert_gages(spark, folder).select(
+        F.lit("gages").alias("table"), "serial_number", "created_at",
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    current = _t(spark, folder, "current_gages")
+    accepted, _ = quality.quarantine(sheet_batch.sync_batch(_t(spark, folder, "calibration_rows")))
+    nxt = sync.next_current(current, accepted, _run_ts(), sync.max_id(current) + 1).select(
+        F.lit("gage_current").alias("table"), "serial_number",
+        F.lit(None).cast("timestamp_ntz").alias("created_at"), "updated_at")
+    return gages.unionByName(nxt)
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed with the requested gages; the remaining tables are written out."""
+    gages = _t(spark, folder, "gage_registry")
+    events = _t(spark, folder, "calibration_events")
+    readings = _t(spark, folder, "calibration_readings")
+    out = merge.cascade_delete(gages, events, readings, _t(spark, folder, "gage_removals"))
+    store = new_store(spark, folder, "cascade_delete")
+    version = DEFAULT_LOAD_ID
+    written = {}
+    for name in ("gages", "calibrations", "calibration_measurements"):
+        path = f"{store.root}/{name}/version={version}"
+        store.write(stored_table(name, out[name]), path)
+        written[name] = TableState(base=[path])
+    store.publish(written)
+    removed = [
+        out["removed_gages"].select(F.lit("gage_registry").alias("table_name"), "id"),
+        out["removed_events"].select(F.lit("calibration_events").alias("table_name"), "id"),
+        out["removed_readings"].select(F.lit("calibration_readings").alias("table_name"), "id"),
+    ]
+    return removed[0].unionByName(removed[1]).unionByName(removed[2])
+
+
+# -- reports ------------------------------------------------------------------
+
+def reject_report_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows of the import per workbook and reason."""
+    return audit.reject_reasons(_import_batch(spark, folder))
+
+
+def file_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook: rows found, imported, rejected and skipped, and gages touched."""
+    rows = _t(spark, folder, "calibration_rows")
+    return audit.file_loads(rows, sheet_batch.import_batch(rows))
+
+
+def table_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that break a key, reference or length rule."""
+    return audit.table_integrity(
+        _t(spark, folder, "gage_registry"), _t(spark, folder, "calibration_events"),
+        _t(spark, folder, "calibration_readings"), _t(spark, folder, "current_gages"))
+
+
+def reconcile_current_with_gages(spark: SparkSession, folder: str) -> DataFrame:
+    """Serials where the flat table and the gage table disagree."""
+    return audit.reconcile(_t(spark, folder, "gage_registry"), _t(spark, folder, "current_gages"))
+
+
+# -- nested histories ---------------------------------------------------------
+
+def import_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the typed-in payloads into the three tables; the events of accepted payloads."""
+    store = new_store(spark, folder, "import_histories")
+    result = histories.import_histories(
+        spark, _t(spark, folder, "history_payloads"), store, DEFAULT_LOAD_ID, DEFAULT_RUN_TS)
+    return result.events
+
+
+def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads rejected whole, with their reasons, written to the quarantine table."""
+    store = new_store(spark, folder, "quarantine_payloads")
+    judged = histories.judged_payloads(_t(spark, folder, "history_payloads"))
+    path = store.part_path("quarantine", DEFAULT_LOAD_ID)
+    store.write(histories.payload_rejects(judged), path)
+    return spark.read.parquet(path)
+
+
+# -- workbooks and upload sheets ----------------------------------------------
+
+def select_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per watched folder, the workbook the import and the sync read."""
+    return workbooks.select_workbooks(_t(spark, folder, "workbook_files"))
+
+
+def bind_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """MAIN_INPUT rows named by their position in the 24-column layout."""
+    return workbooks.bind_by_position(_t(spark, folder, "sheet_cells"))
+
+
+def bind_by_position_flat(spark: SparkSession, folder: str) -> DataFrame:
+    """MAIN_INPUT rows named for the flat loader's 15 columns."""
+    return workbooks.bind_by_position_flat(_t(spark, folder, "sheet_cells"))
+
+
+def bind_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload sheet rows as records keyed by their header names."""
+    return workbooks.bind_by_header(_t(spark, folder, "workbook_files"), _t(spark, folder, "sheet_cells"))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return header_import.header_records(_t(spark, folder, "workbook_files"), _t(spark, folder, "sheet_cells"))
+
+
+def preview_header_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the header upload: every record as JSON with explicit nulls."""
+    return _records(spark, folder).select("_file", "_row", F.col("_preview").alias("json"))
+
+
+def validate_header_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload sheet: its record count, whether it may be inserted, and why not."""
+    return header_import.sheet_verdicts(_records(spark, folder), _t(spark, folder, "current_gages"))
+
+
+def import_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the upload sheets inserted into the flat table, sheet by sheet."""
+    result = header_import.import_by_header(
+        spark, _t(spark, folder, "workbook_files"), _t(spark, folder, "sheet_cells"),
+        _t(spark, folder, "current_gages"), DEFAULT_RUN_TS)
+    store = new_store(spark, folder, "import_by_header")
+    path = store.version_path("gage_current", DEFAULT_LOAD_ID)
+    store.write(result.table, path)
+    store.publish({"gage_current": TableState([], DEFAULT_LOAD_ID, [])})
+    return result.inserted.drop("_row")
+
+
+def append_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload records bulk-inserted by column name, with no conflict handling."""
+    inserted, _ = header_import.append_batches(_records(spark, folder), _run_ts())
+    return inserted
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Serials of upload batches repeated within their batch or already in the flat table."""
+    records = _records(spark, folder)
+    return quality.check_unique(records, _t(spark, folder, "current_gages"), ["_file"], "serial_number")
+
+
+# -- load counts --------------------------------------------------------------
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Units found and imported by the import, the sync, the history and the header loads."""
+    rows = _t(spark, folder, "calibration_rows")
+    imp = sheet_batch.import_batch(rows).select((F.size("errors") == 0).alias("ok"))
+    syn = sheet_batch.sync_batch(rows).select((F.size("errors") == 0).alias("ok"))
+    his = histories.judged_payloads(_t(spark, folder, "history_payloads")).select(
+        (F.size("errors") == 0).alias("ok"))
+    records = _records(spark, folder)
+    verdicts = header_import.sheet_verdicts(records, _t(spark, folder, "current_gages"))
+    hdr = records.join(verdicts.select("_file", "accepted"), "_file", "left").select(
+        F.coalesce(F.col("accepted"), F.lit(False)).alias("ok"))
+    parts = [load_counts(df, "ok", job) for df, job in
+             ((imp, "import"), (syn, "sync"), (his, "histories"), (hdr, "header"))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])

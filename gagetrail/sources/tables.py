@@ -36,3 +36,15 @@ def stored_calibrations(events: DataFrame) -> DataFrame:
 def stored_measurements(readings: DataFrame) -> DataFrame:
     """The reading table with its ids as decimal text."""
     return conform(readings, MEASUREMENTS_SCHEMA)
+
+
+_CANONICAL = {
+    "gages": GAGES_SCHEMA,
+    "calibrations": CALIBRATIONS_SCHEMA,
+    "calibration_measurements": MEASUREMENTS_SCHEMA,
+}
+
+
+def stored_table(name: str, df: DataFrame) -> DataFrame:
+    """A stored table in the canonical schema of ``name`` (ids as text)."""
+    return conform(df, _CANONICAL[name])
