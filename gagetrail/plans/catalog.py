@@ -31,7 +31,7 @@ from gagetrail.operators import merge
 from gagetrail.operators.joins import salted_join
 from gagetrail.operators.keys import event_key, gage_key
 from gagetrail.operators.aggregates import load_counts
-from gagetrail.plans import audit, header_import, histories, sheet_batch, sheet_import, summary, sync
+from gagetrail.plans import audit, exports, folder_import, header_import, histories, sheet_batch, sheet_import, summary, sync
 from gagetrail.sources import workbooks
 from gagetrail.plans.store import CalibrationStore, TableState
 from gagetrail.schemas import GAGE_ATTRIBUTES, LAYOUT, READING_COLUMNS
@@ -508,3 +508,31 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     parts = [load_counts(df, "ok", job) for df, job in
              ((imp, "import"), (syn, "sync"), (his, "histories"), (hdr, "header"))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+# -- many workbooks and many loads ------------------------------------------
+
+def import_workbook_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per watched folder, load the chosen template's MAIN_INPUT sheet; the events appended."""
+    files = _t(spark, folder, "workbook_files")
+    cells = _t(spark, folder, "sheet_cells")
+    store = new_store(spark, folder, "import_workbook_folders")
+    result = folder_import.import_workbook_folders(
+        spark, files, cells, store, DEFAULT_LOAD_ID, DEFAULT_RUN_TS)
+    return result.events
+
+
+def incremental_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each workbook as its own load in path order; the final gages with their counts."""
+    store = new_store(spark, folder, "incremental_import")
+    return folder_import.incremental_import(
+        spark, _t(spark, folder, "calibration_rows"), store, DEFAULT_LOAD_ID, DEFAULT_RUN_TS)
+
+
+def write_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary exported to a folder partitioned by year, read back."""
+    rows = summary.summary_rows(
+        _t(spark, folder, "gage_registry"), _t(spark, folder, "calibration_events"),
+        _t(spark, folder, "calibration_readings"))
+    target = work_dir(spark, "summary_by_year")
+    return exports.replace_partitioned(spark, summary.summary_by_year(rows), target, ["year"])

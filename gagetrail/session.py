@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,12 +43,42 @@ def shared_dir(spark: SparkSession) -> str:
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage the executors can reach"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage the executors can reach"
+            )
+        # A single-machine session has no cluster: a folder on this machine is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="gagetrail-")
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/gagetrail/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Python code that runs inside tasks (``mapInPandas`` decoders and the like)
+    imports the package on the executors; a zip of it is added to the
+    session's Python path once per SparkContext.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_gagetrail_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="gagetrail-pkg-"), "gagetrail.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for base, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._gagetrail_shipped = True
