@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
+from gagetrail.functions.readings import PLAIN_DECIMAL
 from gagetrail.functions.text import WHITESPACE
 
 
@@ -29,6 +30,7 @@ def render(sql: str) -> str:
     """Fill in the shared fragments of a statement."""
     fragments = {
         "WS": _literal(WHITESPACE),
+        "NUM": PLAIN_DECIMAL.strip("^$"),
     }
     for entry in resources.files(__name__).iterdir():
         if entry.name.startswith("_") and entry.name.endswith(".sql"):
