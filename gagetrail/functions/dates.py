@@ -54,9 +54,15 @@ def _one_format(text: Column, name: str) -> Column:
     )
 
 
-def parse_date(c: Column | str, formats: tuple[str, ...] = IMPORT_FORMATS) -> Column:
-    """Strip the text and try each format in order; no match, null or '' gives null."""
-    text = strip(F.col(c) if isinstance(c, str) else c)
+def parse_date(c: Column | str, formats: tuple[str, ...] = IMPORT_FORMATS,
+               stripped: bool = False) -> Column:
+    """Strip the text and try each format in order; no match, null or '' gives null.
+
+    ``stripped`` says the text is already stripped of white space.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    if not stripped:
+        text = strip(text)
     return F.coalesce(*[_one_format(text, name) for name in formats], F.lit(None).cast("date"))
 
 

@@ -35,8 +35,14 @@ def drop_keyless_rows(rows: DataFrame, key: str = "serial_number",
 
 
 def distinct_rows(rows: DataFrame, keys: list[str] = ROW_KEY) -> DataFrame:
-    """One row per sheet position: repeated deliveries of a row are identical copies."""
-    return rows.dropDuplicates(keys)
+    """One row per sheet position: repeated deliveries of a row are identical copies.
+
+    Rows are hash-partitioned on the position only, then de-duplicated as whole
+    rows inside each partition: the partitioning already places equal rows
+    together, so the hash aggregate needs no second shuffle and no map-side
+    pass, and positions are near-unique, so no partition runs hot.
+    """
+    return rows.repartition(*keys).distinct()
 
 
 def drop_blank_rows(sheet_rows: DataFrame, cells: str = "cells", kinds: str = "kinds") -> DataFrame:

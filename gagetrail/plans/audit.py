@@ -14,9 +14,9 @@ from gagetrail.schemas import CHECKPOINT_LIMIT, CURRENT_TEXT_LIMITS, GAGE_ATTRIB
 
 def reject_reasons(batch: DataFrame) -> DataFrame:
     """Rejected rows per workbook and reason; a row counts under each of its reasons."""
+    # Exploding yields nothing for a clean row, so no separate filter re-evaluates the rules.
     return (
-        batch.filter(F.size("errors") > 0)
-        .select("_file", F.explode("errors").alias("reason"))
+        batch.select("_file", F.explode("errors").alias("reason"))
         .groupBy("_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
     )
 

@@ -41,7 +41,7 @@ def keyed_rows(rows: DataFrame, serial_kind: Column | None = None) -> DataFrame:
 
 
 def _date(stripped_date: Column, formats, date_kind: Column | None) -> Column:
-    parsed = parse_date(stripped_date, formats)
+    parsed = parse_date(stripped_date, formats, stripped=True)
     if date_kind is None:
         return parsed
     return F.when(date_kind == F.lit("datetime"), datetime_cell_date(stripped_date)).otherwise(parsed)
