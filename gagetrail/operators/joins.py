@@ -2,9 +2,11 @@
 
 One gage can hold a large share of all calibration events. A plain shuffle
 join would send all of that gage's events to one task, so joins of events to
-gages spread each key over several tasks: the event side gets a salt derived
-from its own id and the gage side is copied once per salt value. The gage side
-is one row per gage, far smaller than the events.
+gages either broadcast the gage side, when the optimizer's size estimate of it
+is within the session's broadcast threshold, or spread each key over several
+tasks: the event side gets a salt derived from its own id and the gage side is
+copied once per salt value. The gage side is one row per gage, far smaller
+than the events.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ def salted_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     if spread <= 1:
         return facts.join(dim, facts[fact_key] == dim[dim_key], how)
+    if fits_broadcast(dim):
+        return facts.join(F.broadcast(dim), facts[fact_key] == dim[dim_key], how)
     salted_facts = facts.withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(spread)).cast("int")
     )
@@ -33,6 +37,26 @@ def salted_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return salted_facts.join(salted_dim, cond, how).drop("_salt", "_dsalt")
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of a DataFrame, or None when it has none."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    spark = df.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        limit = int(spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting))
+    except Exception:
+        return False
+    size = estimated_bytes(df)
+    return limit > 0 and size is not None and size <= limit
+
+
 def join_gage_events(gages: DataFrame, events: DataFrame, spread: int = DEFAULT_SPREAD
                      ) -> DataFrame:
     """Each event paired with its gage; events with a null or unknown gage drop out."""
