@@ -125,3 +125,23 @@ def reconcile(registry: DataFrame, current: DataFrame) -> DataFrame:
         F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("differing"),
     )
     return out.filter((F.col("side") != "differs") | (F.size("differing") > 0))
+
+
+def master_gage_usage(events: DataFrame) -> DataFrame:
+    """Per master gage: the events it was used for, the gages it calibrated, first and last date.
+
+    Traces a master gage found out of tolerance to everything it calibrated.
+    Grouping combines map-side, so a master gage used for most events is no
+    hot spot; the distinct gage count is planned as a second aggregation on
+    (master, gage) pairs.
+    """
+    from gagetrail.functions.text import blank_to_null
+
+    used = events.select(blank_to_null("sn_gage_used_to_cal").alias("sn_gage_used_to_cal"),
+                         "gage_id", "date_calibrated").filter(F.col("sn_gage_used_to_cal").isNotNull())
+    return used.groupBy("sn_gage_used_to_cal").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("gage_id").alias("gages"),
+        F.min("date_calibrated").alias("first_date"),
+        F.max("date_calibrated").alias("last_date"),
+    )

@@ -536,3 +536,8 @@ def write_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "calibration_readings"))
     target = work_dir(spark, "summary_by_year")
     return exports.replace_partitioned(spark, summary.summary_by_year(rows), target, ["year"])
+
+
+def master_gage_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per master gage: events calibrated with it, distinct gages, first and last date."""
+    return audit.master_gage_usage(_t(spark, folder, "calibration_events"))

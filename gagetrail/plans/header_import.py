@@ -95,7 +95,8 @@ def sheet_verdicts(records: DataFrame, current: DataFrame) -> DataFrame:
 
     Serials are compared exactly, case included; a null serial never conflicts.
     """
-    errs = record_errors(records)
+    # Every step below reads the per-record verdicts: materialise them once.
+    errs = record_errors(records).select("_file", "serial_number", "_codes").checkpoint()
     per_sheet = errs.groupBy("_file").agg(
         F.count(F.lit(1)).alias("records"),
         F.array_distinct(F.flatten(F.collect_set("_codes"))).alias("_own"),
