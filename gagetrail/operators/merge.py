@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 ORDER = ["_file", "_row"]
 
 
-def latest_per_key(batch: DataFrame, key: str, cols: list[str], order: list[str] = ORDER
-                   ) -> DataFrame:
+def latest_per_key(batch: DataFrame, key: str, cols: list[str], order: list[str] = ORDER,
+                   where: Column | None = None) -> DataFrame:
     """The last row of each key in ``order``, as one row per key.
 
     ``max`` over a struct that leads with the order columns picks the last row.
     It is an aggregate, so each map task reduces a hot key to one row before
-    the shuffle.
+    the shuffle. ``where`` limits the candidates inside the aggregate instead
+    of filtering first, so the rules behind it are evaluated once per row in
+    the aggregate's own stage; keys with no candidate are dropped.
     """
-    winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols]))
-    return (
-        batch.groupBy(key).agg(winner.alias("_w"))
-        .select(key, *[F.col(f"_w.{c}").alias(c) for c in order + cols])
-    )
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])
+    winner = F.max(row if where is None else F.when(where, row))
+    out = batch.groupBy(key).agg(winner.alias("_w"))
+    if where is not None:
+        out = out.filter(F.col("_w").isNotNull())
+    return out.select(key, *[F.col(f"_w.{c}").alias(c) for c in order + cols])
 
 
 def merge_latest(target: DataFrame, winners: DataFrame, key: str, cols: list[str],
@@ -50,14 +53,16 @@ def merge_latest(target: DataFrame, winners: DataFrame, key: str, cols: list[str
     )
 
 
-def upsert_gages(gages: DataFrame, accepted: DataFrame, run_ts: Column, new_id) -> DataFrame:
+def upsert_gages(gages: DataFrame, accepted: DataFrame, run_ts: Column, new_id,
+                 where: Column | None = None) -> DataFrame:
     """Next gage table: the last accepted row per serial sets all six attributes.
 
     ``gages`` has id, serial_number, the six attributes and created_at; ``new_id``
-    maps a serial column to the id of a gage not yet stored.
+    maps a serial column to the id of a gage not yet stored. ``where``, when
+    given, marks the accepted rows of ``accepted``.
     """
     from gagetrail.schemas import GAGE_ATTRIBUTES
-    winners = latest_per_key(accepted, "serial_number", GAGE_ATTRIBUTES)
+    winners = latest_per_key(accepted, "serial_number", GAGE_ATTRIBUTES, where=where)
     merged = merge_latest(gages, winners, "serial_number", GAGE_ATTRIBUTES, ["id", "created_at"])
     return merged.select(
         F.when(F.col("_in_target"), F.col("id")).otherwise(new_id(F.col("serial_number"))).alias("id"),

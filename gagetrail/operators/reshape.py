@@ -13,17 +13,15 @@ from gagetrail.schemas import CHECKPOINTS, READING_CELLS
 def unpivot_readings(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Nine reading columns a1..c3 -> one (checkpoint, reading_number, value) row each.
 
-    Empty readings are skipped; zeros are kept.
+    Empty readings are skipped; zeros are kept. ``DataFrame.unpivot`` plans an
+    Expand, which stays in whole-stage code generation with its input.
     """
-    cells = F.array(*[
-        F.struct(F.lit(cp).alias("checkpoint"), F.lit(n).alias("reading_number"),
-                 F.col(c).alias("value"))
-        for c, cp, n in READING_CELLS
-    ])
-    return (
-        rows.select(*keys, F.inline(cells))
-        .filter(F.col("value").isNotNull())
-    )
+    names = {c: (cp, n) for c, cp, n in READING_CELLS}
+    long = rows.unpivot(keys, [c for c, _, _ in READING_CELLS], "_cell", "value")
+    checkpoint = F.coalesce(*[F.when(F.col("_cell") == c, F.lit(cp)) for c, (cp, _) in names.items()])
+    number = F.coalesce(*[F.when(F.col("_cell") == c, F.lit(n)) for c, (_, n) in names.items()])
+    return long.filter(F.col("value").isNotNull()).select(
+        *keys, checkpoint.alias("checkpoint"), number.cast("int").alias("reading_number"), "value")
 
 
 def flatten_history(payloads: DataFrame, keys: list[str], carried: list[str]) -> DataFrame:

@@ -12,13 +12,22 @@ from gagetrail.operators.quality import check_references
 from gagetrail.schemas import CHECKPOINT_LIMIT, CURRENT_TEXT_LIMITS, GAGE_ATTRIBUTES, TEXT_LIMITS
 
 
-def reject_reasons(batch: DataFrame) -> DataFrame:
-    """Rejected rows per workbook and reason; a row counts under each of its reasons."""
-    # Exploding yields nothing for a clean row, so no separate filter re-evaluates the rules.
-    return (
-        batch.select("_file", F.explode("errors").alias("reason"))
-        .groupBy("_file", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    )
+def reject_reasons(batch: DataFrame, codes: list[str]) -> DataFrame:
+    """Rejected rows per workbook and reason; a row counts under each of its reasons.
+
+    ``codes`` lists every reason the rules can give. One aggregate per
+    workbook counts the rows holding each code (combining map-side), and only
+    that small per-workbook result is turned into one row per reason, so the
+    rule expressions are evaluated once per sheet row and never re-evaluated
+    by a generator.
+    """
+    per_file = batch.groupBy("_file").agg(*[
+        F.count_if(F.array_contains("errors", F.lit(code))).alias(f"_n{i}") for i, code in enumerate(codes)
+    ])
+    counts = F.array(*[F.struct(F.lit(code).alias("reason"), F.col(f"_n{i}").alias("rows"))
+                       for i, code in enumerate(codes)])
+    return (per_file.select("_file", F.inline(counts))
+            .filter(F.col("rows") > 0).select("_file", "reason", F.col("rows").cast("long").alias("rows")))
 
 
 def file_loads(rows: DataFrame, batch: DataFrame) -> DataFrame:

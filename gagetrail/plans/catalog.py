@@ -164,9 +164,10 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivot_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per present reading of each kept sheet row whose readings are all valid."""
-    keyed = _keyed(spark, folder)
-    cast = cleaning.cast_readings(keyed).filter(F.col("bad") == 0)
-    return reshape.unpivot_readings(cast, ["_file", "_row"]).select(
+    # Materialised once, so the unpivot's nine output rows per sheet row do not each re-run the casts.
+    cast = cleaning.cast_readings(_keyed(spark, folder)).checkpoint()
+    long = reshape.unpivot_readings(cast, ["_file", "_row", "bad"])
+    return long.filter(F.col("bad") == 0).select(
         "_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"), "value")
 
 
@@ -287,6 +288,10 @@ def _import_batch(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_batch.import_batch(_t(spark, folder, "calibration_rows"))
 
 
+# Marks rows that break no rule, inside aggregates rather than as a separate filter.
+_clean = F.size("errors") == 0
+
+
 def _run_ts():
     return F.lit(DEFAULT_RUN_TS).cast("timestamp_ntz")
 
@@ -295,9 +300,8 @@ def _run_ts():
 
 def upsert_gages(spark: SparkSession, folder: str) -> DataFrame:
     """The gage table after merging the import's accepted rows by serial."""
-    accepted, _ = quality.quarantine(_import_batch(spark, folder))
     gages = stored_gages(_t(spark, folder, "gage_registry"))
-    nxt = sheet_import.next_gages(gages, accepted, _run_ts())
+    nxt = sheet_import.next_gages(gages, _import_batch(spark, folder), _run_ts(), _clean)
     return nxt.select("serial_number", *GAGE_ATTRIBUTES, "created_at")
 
 
@@ -332,17 +336,18 @@ def append_calibrations(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The readings one load stores, keyed by sheet position, checkpoint and number."""
-    accepted, _ = quality.quarantine(_import_batch(spark, folder))
-    return reshape.unpivot_readings(
-        accepted.select("_file", "_row", *READING_COLUMNS), ["_file", "_row"]
-    ).select("_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"),
-             "value")
+    # Materialised once, so the unpivot's nine output rows per sheet row do not each re-run the rules.
+    batch = _import_batch(spark, folder).select(
+        "_file", "_row", *READING_COLUMNS, _clean.alias("_ok")).checkpoint()
+    long = reshape.unpivot_readings(batch, ["_file", "_row", "_ok"])
+    return long.filter("_ok").select(
+        "_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"), "value")
 
 
 def upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The change set a sync batch applies to the flat table."""
-    accepted, _ = quality.quarantine(sheet_batch.sync_batch(_t(spark, folder, "calibration_rows")))
-    return sync.change_set(_t(spark, folder, "current_gages"), accepted, _run_ts())
+    batch = sheet_batch.sync_batch(_t(spark, folder, "calibration_rows"))
+    return sync.change_set(_t(spark, folder, "current_gages"), batch, _run_ts(), _clean)
 
 
 def sync_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,8 +364,8 @@ def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("gages").alias("table"), "serial_number", "created_at",
         F.lit(None).cast("timestamp_ntz").alias("updated_at"))
     current = _t(spark, folder, "current_gages")
-    accepted, _ = quality.quarantine(sheet_batch.sync_batch(_t(spark, folder, "calibration_rows")))
-    nxt = sync.next_current(current, accepted, _run_ts(), sync.max_id(current) + 1).select(
+    batch = sheet_batch.sync_batch(_t(spark, folder, "calibration_rows"))
+    nxt = sync.next_current(current, batch, _run_ts(), sync.max_id(current) + 1, _clean).select(
         F.lit("gage_current").alias("table"), "serial_number",
         F.lit(None).cast("timestamp_ntz").alias("created_at"), "updated_at")
     return gages.unionByName(nxt)
@@ -392,7 +397,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_report_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows of the import per workbook and reason."""
-    return audit.reject_reasons(_import_batch(spark, folder))
+    return audit.reject_reasons(_import_batch(spark, folder), sheet_batch.IMPORT_ERROR_CODES)
 
 
 def file_load_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,14 @@ def _date(stripped_date: Column, formats, date_kind: Column | None) -> Column:
     return F.when(date_kind == F.lit("datetime"), datetime_cell_date(stripped_date)).otherwise(parsed)
 
 
+# Every rule code the normalised import can give a row.
+IMPORT_ERROR_CODES = (
+    ["date_calibrated:missing"]
+    + [f"{c}:{kind}" for c in READING_COLUMNS for kind in ("not_numeric", "overflow")]
+    + [f"{c}:too_long" for c in TEXT_LIMITS]
+)
+
+
 def import_errors(s: dict[str, Column], status: Column, date: Column) -> Column:
     """The rule codes a sheet row breaks under the normalised import."""
     codes = [F.when(date.isNull(), F.lit("date_calibrated:missing"))]
