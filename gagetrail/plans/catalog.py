@@ -288,8 +288,9 @@ def _import_batch(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_batch.import_batch(_t(spark, folder, "calibration_rows"))
 
 
-# Marks rows that break no rule, inside aggregates rather than as a separate filter.
-_clean = F.size("errors") == 0
+def _clean():
+    """Marks rows that break no rule, for use inside aggregates rather than as a separate filter."""
+    return F.size("errors") == 0
 
 
 def _run_ts():
@@ -301,7 +302,7 @@ def _run_ts():
 def upsert_gages(spark: SparkSession, folder: str) -> DataFrame:
     """The gage table after merging the import's accepted rows by serial."""
     gages = stored_gages(_t(spark, folder, "gage_registry"))
-    nxt = sheet_import.next_gages(gages, _import_batch(spark, folder), _run_ts(), _clean)
+    nxt = sheet_import.next_gages(gages, _import_batch(spark, folder), _run_ts(), _clean())
     return nxt.select("serial_number", *GAGE_ATTRIBUTES, "created_at")
 
 
@@ -338,7 +339,7 @@ def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """The readings one load stores, keyed by sheet position, checkpoint and number."""
     # Materialised once, so the unpivot's nine output rows per sheet row do not each re-run the rules.
     batch = _import_batch(spark, folder).select(
-        "_file", "_row", *READING_COLUMNS, _clean.alias("_ok")).checkpoint()
+        "_file", "_row", *READING_COLUMNS, _clean().alias("_ok")).checkpoint()
     long = reshape.unpivot_readings(batch, ["_file", "_row", "_ok"])
     return long.filter("_ok").select(
         "_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"), "value")
@@ -347,7 +348,7 @@ def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_current(spark: SparkSession, folder: str) -> DataFrame:
     """The change set a sync batch applies to the flat table."""
     batch = sheet_batch.sync_batch(_t(spark, folder, "calibration_rows"))
-    return sync.change_set(_t(spark, folder, "current_gages"), batch, _run_ts(), _clean)
+    return sync.change_set(_t(spark, folder, "current_gages"), batch, _run_ts(), _clean())
 
 
 def sync_current_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,7 +366,7 @@ def stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"))
     current = _t(spark, folder, "current_gages")
     batch = sheet_batch.sync_batch(_t(spark, folder, "calibration_rows"))
-    nxt = sync.next_current(current, batch, _run_ts(), sync.max_id(current) + 1, _clean).select(
+    nxt = sync.next_current(current, batch, _run_ts(), sync.max_id(current) + 1, _clean()).select(
         F.lit("gage_current").alias("table"), "serial_number",
         F.lit(None).cast("timestamp_ntz").alias("created_at"), "updated_at")
     return gages.unionByName(nxt)
