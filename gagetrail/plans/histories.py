@@ -2,9 +2,9 @@
 
 A payload is one gage with a list of calibration events, each holding reading
 lists for checkpoints A, B and C. Payloads without events write nothing. One
-bad value anywhere in a payload rejects the whole payload, and that verdict is
-reached inside the payload's own row with higher-order functions over its
-nested lists, so judging payloads needs no shuffle however long a history is.
+bad value anywhere in a payload rejects the whole payload: events and readings
+are exploded and checked with native column expressions, and their flags are
+combined per payload by an aggregate that combines map-side.
 """
 
 from __future__ import annotations
@@ -39,53 +39,67 @@ HISTORY_OUTPUT = [
 ]
 
 
-def _any(arr: Column, pred) -> Column:
-    return F.coalesce(F.exists(arr, pred), F.lit(False))
-
-
-def _readings_of(e: Column) -> list[Column]:
-    return [F.coalesce(default_readings(e["readings"].getField(cp)), F.array().cast("array<string>"))
-            for cp in CHECKPOINTS]
+def _flags_per_event(events: DataFrame) -> DataFrame:
+    """Per event: whether its date, inspector or status breaks a rule."""
+    e = F.col("e")
+    return events.select(
+        "_row",
+        parse_date(e["date"], ENTRY_FORMATS).isNull().alias("bad_date"),
+        F.coalesce(F.length(strip(e["by"])) > TEXT_LIMITS["calibrated_by"], F.lit(False)).alias("long_by"),
+        (F.length(default_status(e["status"], ENTRY_STATUS_DEFAULT)) > TEXT_LIMITS["status"]).alias("long_status"),
+        F.lit(False).alias("not_numeric"),
+        F.lit(False).alias("overflow"),
+    )
 
 
-def payload_errors() -> Column:
-    """Sorted, distinct reasons that reject a payload (empty when it loads)."""
-    history = F.col("history")
+def _flags_per_reading(events: DataFrame) -> DataFrame:
+    """Per typed reading (blank read as 0): whether it is not a number or overflows."""
+    lists = events.select(
+        "_row", F.inline(F.array(*[F.struct(F.col("e.readings").getField(cp).alias("vals")) for cp in CHECKPOINTS])))
+    values = lists.select("_row", F.explode("vals").alias("v")).filter(F.col("v").isNotNull())
+    text = F.when(strip(F.col("v")) == F.lit(""), F.lit("0")).otherwise(strip(F.col("v")))
+    err = reading_error(text)
+    return values.select(
+        "_row", F.lit(False).alias("bad_date"), F.lit(False).alias("long_by"), F.lit(False).alias("long_status"),
+        F.coalesce(err == F.lit("not_numeric"), F.lit(False)).alias("not_numeric"),
+        F.coalesce(err == F.lit("overflow"), F.lit(False)).alias("overflow"),
+    )
 
-    def bad_reading(kind: str):
-        return _any(history, lambda e: F.exists(
-            F.concat(*_readings_of(e)), lambda r: F.coalesce(reading_error(r) == F.lit(kind), F.lit(False))))
 
-    codes = [
-        F.when(F.col("serial_number").isNull(), F.lit("serial_number:null")),
-        F.when(_any(history, lambda e: parse_date(e["date"], ENTRY_FORMATS).isNull()),
-               F.lit("history.date:invalid")),
-        F.when(bad_reading("not_numeric"), F.lit("reading:not_numeric")),
-        F.when(bad_reading("overflow"), F.lit("reading:overflow")),
-    ]
-    for c in PAYLOAD_TEXTS:
-        codes.append(F.when(F.length(strip(c)) > TEXT_LIMITS[c], F.lit(f"{c}:too_long")))
-    for cp, name in TARGETS.items():
-        codes.append(F.when(F.length(strip(F.col("checkpoints").getField(cp))) > TEXT_LIMITS[name],
-                            F.lit(f"{name}:too_long")))
-    codes.append(F.when(_any(history, lambda e: F.length(strip(e["by"])) > TEXT_LIMITS["calibrated_by"]),
-                        F.lit("calibrated_by:too_long")))
-    codes.append(F.when(
-        _any(history, lambda e: F.length(default_status(e["status"], ENTRY_STATUS_DEFAULT)) > TEXT_LIMITS["status"]),
-        F.lit("status:too_long")))
-    return error_list(codes)
+FLAG_CODES = {
+    "bad_date": "history.date:invalid",
+    "not_numeric": "reading:not_numeric",
+    "overflow": "reading:overflow",
+    "long_by": "calibrated_by:too_long",
+    "long_status": "status:too_long",
+}
 
 
 def judged_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads with events, each with its stripped texts and its error list."""
+    """Payloads with events, each with its stripped texts and its error list.
+
+    Events and readings are exploded and checked with code-generated column
+    expressions; their flags are combined per payload by one aggregate that
+    combines map-side, and joined back to the payload by its sequence number.
+    """
     kept = drop_empty_histories(payloads)
-    return kept.select(
+    base = kept.select(
         "_file", "_row",
+        F.col("serial_number").isNull().alias("_null_serial"),
         *[strip(c).alias(c) for c in PAYLOAD_TEXTS],
         *[strip(F.col("checkpoints").getField(cp)).alias(name) for cp, name in TARGETS.items()],
         "history",
-        payload_errors().alias("errors"),
     )
+    events = kept.select("_row", F.explode("history").alias("e"))
+    flags = (_flags_per_event(events).unionByName(_flags_per_reading(events))
+             .groupBy("_row").agg(*[F.max(c).alias(c) for c in FLAG_CODES]))
+    judged = base.join(flags, "_row", "left")
+    codes = [F.when(F.col("_null_serial"), F.lit("serial_number:null"))]
+    codes += [F.when(F.col(flag), F.lit(code)) for flag, code in FLAG_CODES.items()]
+    codes += [F.when(F.length(c) > TEXT_LIMITS[c], F.lit(f"{c}:too_long")) for c in PAYLOAD_TEXTS]
+    codes += [F.when(F.length(name) > TEXT_LIMITS[name], F.lit(f"{name}:too_long")) for name in TARGETS.values()]
+    return judged.select(
+        "_file", "_row", *PAYLOAD_TEXTS, *TARGETS.values(), "history", error_list(codes).alias("errors"))
 
 
 def history_events(accepted: DataFrame) -> DataFrame:
