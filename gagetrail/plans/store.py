@@ -199,3 +199,35 @@ class CalibrationStore:
         if on_write is not None:
             on_write(path)
         return True
+
+
+def create_tables(spark: SparkSession, root: str, reset: bool = False) -> CalibrationStore:
+    """Set up the calibration tables under ``root`` and register them as views.
+
+    Creates the gage, calibration, reading and flat current-state tables (empty
+    when new) and registers each, plus the ``calibration_summary`` report, as a
+    temporary view. With ``reset`` the tables start empty again: a new manifest
+    publishes empty tables, and earlier files stay where they are, unread.
+    Repeating the call is safe.
+    """
+    from gagetrail.plans.summary import calibration_summary
+
+    store = CalibrationStore(spark, root)
+    seq, _ = store._latest_manifest()
+    if reset or seq == 0:
+        version = f"empty-{uuid.uuid4().hex[:8]}"
+        changes = {}
+        for name in ("gages", "calibrations", "calibration_measurements", "gage_current"):
+            path = f"{store.root}/{name}/version={version}"
+            store.write(spark.createDataFrame([], SCHEMAS[name]), path, resume=False)
+            changes[name] = TableState(base=[path])
+        for name in ("quarantine", "load_report"):
+            changes[name] = TableState()
+        store.publish(changes)
+    state = store.state()
+    for name in ("gages", "calibrations", "calibration_measurements", "gage_current"):
+        store.read(name, state).createOrReplaceTempView(name)
+    calibration_summary(store.read("gages", state), store.read("calibrations", state),
+                        store.read("calibration_measurements", state)).createOrReplaceTempView(
+        "calibration_summary")
+    return store

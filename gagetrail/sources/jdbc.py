@@ -55,3 +55,12 @@ def deliver_to_database(spark: SparkSession, tables: dict[str, DataFrame], url:
     for name, df in tables.items():
         write_staging(df, url, name, properties, partitions)
     swap_tables(spark, url, list(tables), properties)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str],
+               partitions: int | None = None, batchsize: int = 10_000) -> None:
+    """Plain bulk write of ``df`` to a database table; one connection per partition."""
+    out = df.repartition(partitions) if partitions else df
+    (out.write.format("jdbc").mode(mode)
+        .option("url", url).option("dbtable", table).option("batchsize", str(batchsize))
+        .options(**properties).save())

@@ -91,3 +91,17 @@ def test_summary_lists_newest_first(spark, folder):
         read_table(spark, folder, "calibration_readings")).collect()
     dates = [r["date_calibrated"] for r in out]
     assert dates == sorted(dates, reverse=True)
+
+
+def test_create_tables_registers_views_and_resets(spark, folder):
+    from gagetrail.plans.store import create_tables
+    root = tempfile.mkdtemp(prefix="tables-")
+    store = create_tables(spark, root)
+    assert spark.table("calibration_summary").count() == 0
+    rows = read_table(spark, folder, "calibration_rows")
+    sheet_import.import_calibrations(spark, rows, store, "L1", RUN_TS)
+    create_tables(spark, root)
+    assert spark.table("calibration_summary").count() == store.read("calibrations").count() > 0
+    create_tables(spark, root, reset=True)
+    create_tables(spark, root, reset=True)
+    assert spark.table("gages").count() == 0 and spark.table("calibration_summary").count() == 0
