@@ -75,6 +75,17 @@ FLAG_CODES = {
 }
 
 
+def payload_base(payloads: DataFrame) -> DataFrame:
+    """Payloads with events, with their texts stripped and their history as typed."""
+    return drop_empty_histories(payloads).select(
+        "_file", "_row",
+        F.col("serial_number").isNull().alias("_null_serial"),
+        *[strip(c).alias(c) for c in PAYLOAD_TEXTS],
+        *[strip(F.col("checkpoints").getField(cp)).alias(name) for cp, name in TARGETS.items()],
+        "history",
+    )
+
+
 def judged_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads with events, each with its stripped texts and its error list.
 
@@ -83,13 +94,7 @@ def judged_payloads(payloads: DataFrame) -> DataFrame:
     combines map-side, and joined back to the payload by its sequence number.
     """
     kept = drop_empty_histories(payloads)
-    base = kept.select(
-        "_file", "_row",
-        F.col("serial_number").isNull().alias("_null_serial"),
-        *[strip(c).alias(c) for c in PAYLOAD_TEXTS],
-        *[strip(F.col("checkpoints").getField(cp)).alias(name) for cp, name in TARGETS.items()],
-        "history",
-    )
+    base = payload_base(payloads)
     events = kept.select("_row", F.explode("history").alias("e"))
     flags = (_flags_per_event(events).unionByName(_flags_per_reading(events))
              .groupBy("_row").agg(*[F.max(c).alias(c) for c in FLAG_CODES]))
@@ -160,10 +165,13 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
     ts = F.lit(run_ts).cast("timestamp_ntz")
     state = store.state()
     w = dict(on_write=on_write)
-    judged_path = store.staging_path(load_id, "payloads")
-    store.write(judged_payloads(payloads), judged_path, **w)
+    # Only the verdicts are staged; accepted payloads are read again from the input.
+    judged_path = store.staging_path(load_id, "verdicts")
+    store.write(judged_payloads(payloads).select("_file", "_row", "serial_number", "errors"),
+                judged_path, **w)
     judged = spark.read.parquet(judged_path)
-    accepted = judged.filter(F.size("errors") == 0)
+    accepted = payload_base(payloads).join(
+        judged.filter(F.size("errors") == 0).select("_row"), "_row", "left_semi")
 
     rejects = judged.filter(F.size("errors") > 0).select(
         F.lit("entry").alias("source"), "_file", "_row", "serial_number",
