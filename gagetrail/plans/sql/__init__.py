@@ -27,7 +27,17 @@ def oracle_queries() -> dict[str, str]:
 
 
 def render(sql: str) -> str:
-    """Fill in the shared fragments of a statement."""
+    """Fill in the shared fragments of a statement.
+
+    A leading line ``-- use NAME=OTHER`` makes ``{NAME}`` stand for the
+    fragment ``OTHER`` in this statement, so one chain of fragments can read
+    another source.
+    """
+    overrides = {}
+    for line in sql.splitlines():
+        if line.startswith("-- use ") and "=" in line:
+            name, other = line[len("-- use "):].split("=", 1)
+            overrides[name.strip()] = "{" + other.strip() + "}"
     fragments = {
         "WS": _literal(WHITESPACE),
         "NUM": PLAIN_DECIMAL.strip("^$"),
@@ -35,7 +45,9 @@ def render(sql: str) -> str:
     for entry in resources.files(__name__).iterdir():
         if entry.name.startswith("_") and entry.name.endswith(".sql"):
             fragments[entry.name[1:-4].upper()] = entry.read_text(encoding="utf-8")
-    for _ in range(3):
+    for _ in range(4):
+        for k, v in overrides.items():
+            sql = sql.replace("{" + k + "}", v)
         for k, v in fragments.items():
             sql = sql.replace("{" + k + "}", v)
     return sql
