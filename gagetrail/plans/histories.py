@@ -24,7 +24,7 @@ from gagetrail.operators.joins import DEFAULT_SPREAD, salted_join
 from gagetrail.operators.keys import event_key, gage_key, reading_key
 from gagetrail.operators.merge import latest_per_key, merge_latest
 from gagetrail.operators.quality import error_list
-from gagetrail.plans.store import CalibrationStore, TableState
+from gagetrail.plans.store import CalibrationStore, TableState, write_together
 from gagetrail.schemas import (
     CHECKPOINTS, ENTRY_STATUS_DEFAULT, GAGE_ATTRIBUTES, GAGES_SCHEMA, TEXT_LIMITS,
 )
@@ -176,8 +176,6 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
     rejects = judged.filter(F.size("errors") > 0).select(
         F.lit("entry").alias("source"), "_file", "_row", "serial_number",
         F.lit(None).cast("string").alias("raw_date"), "errors")
-    store.write(rejects, store.part_path("quarantine", load_id), **w)
-
     winners = latest_per_key(accepted, "serial_number", GAGE_ATTRIBUTES, order=["_row"])
     gages = store.read("gages", state)
     merged = merge_latest(gages, winners, "serial_number", GAGE_ATTRIBUTES, ["id", "created_at"])
@@ -187,9 +185,15 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
         F.when(F.col("_in_target"), F.col("created_at")).otherwise(ts).alias("created_at"),
     ).select(*[f.name for f in GAGES_SCHEMA.fields])
     gages_path = store.version_path("gages", load_id)
-    store.write(next_gages, gages_path, **w)
-
     events = history_events(accepted)
+    report = load_counts(judged.select((F.size("errors") == 0).alias("accepted")), "accepted", "histories")
+    write_together(store, [
+        (rejects, store.part_path("quarantine", load_id)),
+        (next_gages, gages_path),
+        (history_readings(events, load_id), store.part_path("calibration_measurements", load_id)),
+        (report, store.part_path("load_report", load_id)),
+    ], on_write)
+
     ids = spark.read.parquet(gages_path).select(
         F.col("serial_number").alias("_gs"), F.col("id").alias("gage_id"))
     rows = salted_join(events, ids, "serial_number", "_gs", ["_row", "event_pos"], "inner", spread)
@@ -199,9 +203,6 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
         *TARGETS.values(), "status", "notes", ts.alias("created_at"),
     )
     store.write(event_table, store.part_path("calibrations", load_id), **w)
-    store.write(history_readings(events, load_id), store.part_path("calibration_measurements", load_id), **w)
-    report = load_counts(judged.select((F.size("errors") == 0).alias("accepted")), "accepted", "histories")
-    store.write(report, store.part_path("load_report", load_id), **w)
 
     def add(name: str) -> TableState:
         st = state[name]

@@ -101,8 +101,10 @@ def test_stopped_load_resumes_to_one_run(spark, edge_rows, store):
                 raise Stop(path)
         return hook
 
-    # A restarted load skips committed steps, so each stop counts only its new writes.
-    for n in (1, 1, 2):
+    # A restarted load skips committed steps, so each stop counts only its new writes:
+    # the first run stops after staging, the next after the outputs written together,
+    # the third after the events, each time before anything is published.
+    for n in (1, 1, 1):
         with pytest.raises(Stop):
             sheet_import.import_calibrations(spark, edge_rows, store, "L1", RUN_TS, on_write=stop_after(n))
         assert store.read("calibrations").count() == 0  # nothing is published before the end
