@@ -20,7 +20,7 @@ from gagetrail.functions.text import strip
 from gagetrail.operators.aggregates import load_counts
 from gagetrail.operators.cleaning import default_readings, default_status
 from gagetrail.operators.filters import drop_empty_histories
-from gagetrail.operators.joins import DEFAULT_SPREAD, salted_join
+from gagetrail.operators.joins import DEFAULT_ROWS_PER_TASK, salted_join
 from gagetrail.operators.keys import event_key, gage_key, reading_key
 from gagetrail.operators.merge import latest_per_key, merge_latest
 from gagetrail.operators.quality import error_list
@@ -159,7 +159,7 @@ def payload_rejects(judged: DataFrame) -> DataFrame:
 
 
 def import_histories(spark: SparkSession, payloads: DataFrame, store: CalibrationStore,
-                     load_id: str, run_ts: str, on_write=None, spread: int = DEFAULT_SPREAD
+                     load_id: str, run_ts: str, on_write=None, rows_per_task: int = DEFAULT_ROWS_PER_TASK
                      ) -> HistoryResult:
     """Load payloads into the store's three tables, rejecting whole payloads."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
@@ -196,7 +196,7 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
 
     ids = spark.read.parquet(gages_path).select(
         F.col("serial_number").alias("_gs"), F.col("id").alias("gage_id"))
-    rows = salted_join(events, ids, "serial_number", "_gs", ["_row", "event_pos"], "inner", spread)
+    rows = salted_join(events, ids, "serial_number", "_gs", ["_row", "event_pos"], "inner", rows_per_task)
     event_table = rows.select(
         event_key(F.lit(load_id), F.col("_file"), F.col("_row"), F.col("event_pos")).alias("id"),
         "gage_id", "sn_gage_used_to_cal", "date_calibrated", "calibrated_by",

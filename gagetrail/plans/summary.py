@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagetrail.operators.aggregates import pivot_readings
-from gagetrail.operators.joins import DEFAULT_SPREAD, join_gage_events
+from gagetrail.operators.joins import DEFAULT_ROWS_PER_TASK, join_gage_events
 from gagetrail.schemas import GAGE_ATTRIBUTES
 
 SUMMARY_COLUMNS = [
@@ -36,17 +36,17 @@ def events_with_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def summary_rows(gages: DataFrame, events: DataFrame, readings: DataFrame,
-                 spread: int = DEFAULT_SPREAD) -> DataFrame:
+                 rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Summary rows without ordering: one per event whose gage exists."""
     ev = events_with_readings(events.select("id", "gage_id", *EVENT_FIELDS), readings)
     g = gages.select("id", "serial_number", *GAGE_ATTRIBUTES)
-    return join_gage_events(g, ev, spread).select(*SUMMARY_COLUMNS)
+    return join_gage_events(g, ev, rows_per_task).select(*SUMMARY_COLUMNS)
 
 
 def calibration_summary(gages: DataFrame, events: DataFrame, readings: DataFrame,
-                        spread: int = DEFAULT_SPREAD) -> DataFrame:
+                        rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """The summary, newest calibration first."""
-    return summary_rows(gages, events, readings, spread).orderBy(F.col("date_calibrated").desc())
+    return summary_rows(gages, events, readings, rows_per_task).orderBy(F.col("date_calibrated").desc())
 
 
 def latest_summary_per_gage(gages: DataFrame, events: DataFrame, readings: DataFrame

@@ -105,3 +105,19 @@ def test_create_tables_registers_views_and_resets(spark, folder):
     create_tables(spark, root, reset=True)
     create_tables(spark, root, reset=True)
     assert spark.table("gages").count() == 0 and spark.table("calibration_summary").count() == 0
+
+
+def test_salted_join_spreads_hot_keys_and_keeps_rows(spark):
+    from gagetrail.operators.joins import salted_join
+    facts = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(1000, None), (1001, "missing")],
+        "id long, key string")
+    dim = spark.createDataFrame([("hot", 1), *[(f"k{i}", i) for i in range(7)]], "dkey string, v int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how in ("inner", "left"):
+            salted = salted_join(facts, dim, "key", "dkey", ["id"], how, rows_per_task=10)
+            plain = facts.join(dim, facts["key"] == dim["dkey"], how)
+            assert spark_rows(salted.select("id", "key", "v")) == spark_rows(plain.select("id", "key", "v"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
