@@ -32,7 +32,6 @@ _PATTERNS = {
 IMPORT_FORMATS = ("M/d/yyyy", "yyyy-M-d", "M-d-yyyy")
 SYNC_FORMATS = ("M/d/yyyy", "yyyy-M-d", "M-d-yyyy", "M/d/yy")
 ENTRY_FORMATS = ("M/d/yyyy",)
-ISO_FORMATS = ("yyyy-M-d",)
 
 
 def _one_format(text: Column, name: str) -> Column:

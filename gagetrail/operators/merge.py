@@ -64,19 +64,14 @@ def upsert_gages(gages: DataFrame, accepted: DataFrame, run_ts: Column, new_id,
     from gagetrail.schemas import GAGE_ATTRIBUTES
     winners = latest_per_key(accepted, "serial_number", GAGE_ATTRIBUTES, where=where)
     merged = merge_latest(gages, winners, "serial_number", GAGE_ATTRIBUTES, ["id", "created_at"])
-    return merged.select(
+    from gagetrail.operators.cleaning import stamp_created
+    stamped = stamp_created(merged, run_ts, F.col("_in_target"))
+    return stamped.select(
         F.when(F.col("_in_target"), F.col("id")).otherwise(new_id(F.col("serial_number"))).alias("id"),
-        "serial_number", *GAGE_ATTRIBUTES,
-        F.when(F.col("_in_target"), F.col("created_at")).otherwise(run_ts).alias("created_at"),
-        "_in_batch", "_in_target",
+        "serial_number", *GAGE_ATTRIBUTES, "created_at", "_in_batch", "_in_target",
     )
 
 
-def replace_by_key(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``batch`` replace target rows with the same key; others are kept."""
-    return target.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-
 def cascade_delete(gages: DataFrame, events: DataFrame, readings: DataFrame,
                    gage_ids: DataFrame) -> dict[str, DataFrame]:
     """Rows removed when gages are deleted, following the cascading references.

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gagetrail.functions.readings import reading_error
-
 
 def error_list(codes: list[Column]) -> Column:
     """Sorted, distinct error codes of a row; empty when the row is clean."""
@@ -23,32 +21,12 @@ def too_long(col: str, limit: int, name: str | None = None) -> Column:
     return F.when(F.length(F.col(col)) > limit, F.lit(f"{name or col}:too_long"))
 
 
-def length_errors(limits: dict[str, int]) -> list[Column]:
-    return [too_long(c, n) for c, n in limits.items()]
-
-
-def reading_errors(stripped: dict[str, Column]) -> list[Column]:
-    """``<reading>:not_numeric`` or ``<reading>:overflow`` per reading column."""
-    return [F.concat(F.lit(f"{c}:"), reading_error(v)) for c, v in stripped.items()]
-
-
 def quarantine(df: DataFrame, errors: str = "errors") -> tuple[DataFrame, DataFrame]:
     """Split rows into accepted (no error) and rejected (at least one)."""
     bad = F.size(errors) > 0
     return df.filter(~bad), df.filter(bad)
 
 
-def quarantine_units(df: DataFrame, unit_keys: list[str], errors: str = "errors"
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Reject every row of a unit (payload, batch) in which any row has an error.
-
-    The failed units are found by an aggregate over the unit key, which
-    combines map-side, and removed with a left anti join.
-    """
-    failed = df.filter(F.size(errors) > 0).select(*unit_keys).distinct()
-    return df.join(failed, unit_keys, "left_anti"), df.join(failed, unit_keys, "left_semi")
-
-
 def check_unique(batch: DataFrame, target: DataFrame, batch_keys: list[str], key: str
                  ) -> DataFrame:
     """Keys repeated within a batch, or already present in the target.
