@@ -158,9 +158,12 @@ def _decoder(sheet: str | None, fallback_active: bool):
 
 
 def scan_workbooks(spark: SparkSession, root: str, sheet: str | None = "MAIN_INPUT",
-                   fallback_active: bool = False, glob: str = "*.xlsx") -> DataFrame:
+                   fallback_active: bool = False, glob: str = "*.[xX][lL][sS][xX]") -> DataFrame:
     """One row per sheet row of every workbook under ``root``.
 
+    ``glob`` selects the files by name; by default any ``.xlsx`` extension, in
+    any letter case.
+
     Files lacking ``sheet`` give one row with ``_missing_sheet`` set (and no
     cells) unless ``fallback_active`` reads their active sheet instead.
     """
