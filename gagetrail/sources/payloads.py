@@ -16,16 +16,24 @@ from gagetrail.schemas import PAYLOAD_SCHEMA
 CORRUPT = "_corrupt_record"
 
 
-def read_payload_files(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """Well-formed payloads and the quarantined malformed lines (``_source``, ``_row``, ``raw``)."""
+def read_payload_files(spark: SparkSession, paths: str | list[str], parsed: str
+                       ) -> tuple[DataFrame, DataFrame]:
+    """Well-formed payloads and the quarantined malformed lines (``_source``, ``_row``, ``raw``).
+
+    The files are parsed once and the parsed lines are written to ``parsed``
+    (Parquet); both results read from there, so the text is not parsed twice
+    and any projection of them is allowed.
+    """
     schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (
+    (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(paths)
         .withColumn("_source", F.col("_metadata.file_path"))
+        .write.mode("overwrite").parquet(parsed)
     )
+    raw = spark.read.parquet(parsed)
     good = raw.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     # The row number, when the damaged line still yields it, helps trace the source.
     bad = raw.filter(F.col(CORRUPT).isNotNull()).select("_source", "_row", F.col(CORRUPT).alias("raw"))
