@@ -66,3 +66,11 @@ def test_workbook_choice_per_folder(spark):
         "/c": (None, "/c/calibration_template.xlsx"),
         "/d": (None, None),
     }
+
+
+def test_later_trial_column_wins_and_dotted_names_work(spark):
+    from gagetrail.operators import reshape
+    df = spark.createDataFrame([(1, 1.0, 2.0, None)], "record_id long, `nom_a_b_1` double, `nom_a.b_1` double, "
+                                                      "`nom_x_4` double")
+    got = [(r["nominal"], r["trial"], r["value"]) for r in reshape.melt_trial_columns(df, ["record_id"]).collect()]
+    assert got == [("a.b", 1, 2.0)]
