@@ -7,12 +7,19 @@ row per document (or page) with counts and digests of what the operator did.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gagetrail.llm.decontaminate import contamination
+from gagetrail.llm.html_text import extract_pages
+from gagetrail.llm.license_scan import labels_of, license_spans
+from gagetrail.llm.mixing import mix_sources
 from gagetrail.llm.ngram_join import near_duplicate_groups
 from gagetrail.llm.substring_dedup import remove_repeated_passages
+from gagetrail.llm.token_files import read_token_files, write_token_files
+from gagetrail.session import work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +43,33 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License names and notices in each document."""
+    found = license_spans(table(spark, folder, "documents"))
+    named = F.filter("spans", lambda s: s["named"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["first"]).alias("first_word"), F.array_max(named["first"]).alias("last_word"),
+        labels_of(named).alias("base_labels"), labels_of(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.share"), F.lit(0.0)).alias("score"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document contributes, in words, to a mix of all sources by weight."""
+    mix = mix_sources(table(spark, folder, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token files, read them back, and describe each document's ids."""
+    path = work_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(table(spark, folder, "documents"), path, tokenizer, end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
