@@ -10,6 +10,8 @@ adaptive execution can split; no task collects its neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +50,27 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = now
     return links.toDF("node", "component").union(links.select("b", "b").distinct())
+
+
+def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(node, component) of the links among nodes that share a bucket.
+
+    ``buckets`` has the columns ``bucket`` and ``node``; ``verified`` keeps those of
+    its (a, b) pairs that are links. Comparing all members of a bucket would take
+    the square of its size, so every member is first compared with one of them
+    only. Those that are connected after that need no more comparisons; only
+    members still apart are compared with each other, so no link between groups
+    is missed.
+    """
+    centre = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
+    stars = buckets.join(centre, "bucket").select("a", F.col("node").alias("b")).filter("a <> b").distinct()
+    links = verified(stars).checkpoint()
+    groups = connected_components(links).toDF("member", "part")
+    placed = (buckets.join(groups, buckets["node"] == groups["member"], "left")
+              .select("bucket", "node", F.coalesce("part", "node").alias("part")))
+    apart = placed.groupBy("bucket").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("centre")).filter("low < high")
+    unsettled = placed.join(apart, "bucket").filter("node <> centre").select("bucket", "node", "part").checkpoint()
+    pairs = (unsettled.toDF("bucket", "a", "part_a").join(unsettled.toDF("bucket", "b", "part_b"), "bucket")
+             .filter("a < b AND part_a <> part_b").select("a", "b").distinct())
+    return connected_components(links.union(verified(pairs)))

@@ -26,10 +26,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagetrail.llm.components import connected_components
+from gagetrail.llm.components import linked_groups
 from gagetrail.llm.shuffle import SCHEMA, pack, slice_count, staged, unpack
 from gagetrail.llm.words import FOLDED, binary_rows, hash_words, mix, text_buffer, text_slices, window_hashes
 from gagetrail.session import ship_package
@@ -235,21 +235,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = N, threshold: float = 0.75)
     sets = staged(texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("set_key", "text")
                   .dropDuplicates(["set_key"]).mapInArrow(read_sets, "set_key long, grams binary"), "ngram-candidates")
 
-    centre = buckets.groupBy("bucket").agg(F.min("set_key").alias("a"))
-    stars = buckets.join(centre, "bucket").select("a", F.col("set_key").alias("b")).filter("a <> b").distinct()
-    links = verified(stars, sets, threshold).checkpoint()
-    groups = connected_components(links).checkpoint()
-    # Members that one comparison per bucket left apart are compared with each other.
-    placed = (buckets.join(groups, buckets["set_key"] == groups["node"], "left")
-              .select("bucket", "set_key", F.coalesce("component", "set_key").alias("part")))
-    apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.min("set_key").alias("centre")).filter("low < high")
-    open_buckets = placed.join(apart.select("bucket", "centre"), "bucket").checkpoint()
-    left = open_buckets.filter("set_key <> centre").select("bucket", F.col("set_key").alias("a"), F.col("part").alias("part_a"))
-    right = open_buckets.filter("set_key <> centre").select("bucket", F.col("set_key").alias("b"), F.col("part").alias("part_b"))
-    rest = left.join(right, "bucket").filter("a < b AND part_a <> part_b").select("a", "b").distinct()
-    links = links.union(verified(rest, sets, threshold))
-
-    groups = connected_components(links)
+    groups = linked_groups(buckets.withColumnRenamed("set_key", "node"), lambda pairs: verified(pairs, sets, threshold))
     classes = firsts.join(groups, firsts["set_key"] == groups["node"], "left").select(
         firsts["set_key"], F.coalesce("component", "set_key").alias("class"), "first_id")
     smallest = classes.groupBy("class").agg(F.min("first_id").alias("component_id"))

@@ -9,14 +9,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gagetrail.llm.decontaminate import contamination
+from gagetrail.llm.fingerprints import fingerprints, likeness, near_fingerprints
 from gagetrail.llm.html_text import extract_pages
 from gagetrail.llm.license_scan import labels_of, license_spans
+from gagetrail.llm.line_dedup import repeated_line_numbers
 from gagetrail.llm.mixing import mix_sources
+from gagetrail.llm.neighbours import with_next_text
 from gagetrail.llm.ngram_join import near_duplicate_groups
+from gagetrail.llm.quality_rules import fit_rules, text_statistics
+from gagetrail.llm.shuffle import staged
 from gagetrail.llm.substring_dedup import remove_repeated_passages
 from gagetrail.llm.token_files import read_token_files, write_token_files
 from gagetrail.session import work_dir
@@ -73,3 +78,54 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How near each document's fingerprint stays to that of an edited copy, and to the next document's.
+
+    The edited copy has its last third replaced by the beginning of the next
+    document. ``nearest_class`` names the group of fingerprints the document's
+    belongs to.
+    """
+    third = F.floor(F.length("text") / 3).cast("int")
+    edited = F.concat(F.expr("left(text, length(text) - int(floor(length(text) / 3)))"), F.substring("next_text", F.lit(1), third))
+    pairs = with_next_text(table(spark, folder, "documents")).withColumn("edited", edited)
+    texts = pairs.select("doc_id", F.explode(F.array(
+        F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"))
+    )).alias("version")).select("doc_id", "version.*")
+    found = fingerprints(texts, ["doc_id", "is_edited"]).checkpoint()
+    own = found.filter("NOT is_edited").select("doc_id", "fingerprint")
+    changed = found.filter("is_edited").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    digests = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    name = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
+    return (digests.join(own, "doc_id").join(changed, "doc_id").join(following, "next_id").join(near_fingerprints(own), "fingerprint")
+            .select("doc_id", "n_chars", "edited_sha256", name("fingerprint").alias("fingerprint"),
+                    name("edited_fingerprint").alias("edited_fingerprint"),
+                    likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+                    name("nearest_class").alias("nearest_class")))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each document that nearly repeat an earlier line of the corpus."""
+    return repeated_line_numbers(table(spark, folder, "documents"))
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of all documents whose labels are kept for measuring the classifier."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, held_out, score, predicted) of every document, from rules fitted on the labels that are not held out."""
+    statistics = staged(text_statistics(docs), "text-statistics")
+    known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
+    model = fit_rules(statistics.join(known, "doc_id"))
+    return statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, by rules learnt from the labelled ones."""
+    return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
