@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagetrail.llm.shuffle import SCHEMA, pack, slice_count, unpack
-from gagetrail.llm.words import PLAIN, binary_rows, hash_words, text_buffer, text_slices, window_hashes
+from gagetrail.llm.words import PLAIN, hash_words, text_buffer, text_slices, window_hashes
 from gagetrail.session import ship_package
 
 WIDTH = 13
@@ -53,8 +53,13 @@ def window_postings(docs: DataFrame, width: int, slices: int) -> DataFrame:
     return docs.mapInArrow(run, SCHEMA)
 
 
-def repeated_windows(postings: DataFrame) -> DataFrame:
-    """(doc_id, hashes): the windows of each document that a smaller document id has too."""
+def dealt_to(doc_id, slices: int):
+    """The slice in which a document meets its repeats; two moduli, so that evenly spaced ids spread too."""
+    return doc_id % 1_000_003 % slices
+
+
+def repeated_windows(postings: DataFrame, slices: int) -> DataFrame:
+    """Packed postings of the windows that a smaller document id has too, dealt by document."""
 
     def run(rows: pa.Table) -> pa.Table:
         known = rows.column("known").to_numpy()
@@ -67,12 +72,9 @@ def repeated_windows(postings: DataFrame) -> DataFrame:
         known_owner, known_hashes = unpack(rows.filter(pa.array(known)))
         owner = np.concatenate([owner[later], known_owner])
         hashes = np.concatenate([hashes[later], known_hashes])
-        order = np.argsort(owner, kind="stable")
-        ids, cuts = np.unique(owner[order], return_index=True)
-        return pa.table({"doc_id": pa.array(ids, pa.int64()),
-                         "hashes": binary_rows(hashes[order], np.append(cuts, len(order)))})
+        return pa.Table.from_batches([pack(slices, dealt_to(owner, slices), owner, hashes)])
 
-    return postings.groupBy("slice").applyInArrow(run, "doc_id long, hashes binary")
+    return postings.groupBy("slice").applyInArrow(run, SCHEMA)
 
 
 def intervals(covered: np.ndarray) -> list[dict[str, int]]:
@@ -95,33 +97,38 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     slices = slice_count(docs)
-    found = repeated_windows(window_postings(texts.filter("doc_id IS NOT NULL"), width, slices).repartition(slices, "slice"))
-    per_doc = found.groupBy("doc_id").agg(F.collect_list("hashes").alias("repeats"))
+    found = repeated_windows(window_postings(texts.filter("doc_id IS NOT NULL"), width, slices).repartition(slices, "slice"), slices)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+    def run(docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        owner, repeated = unpack(repeats)
+        order = np.argsort(owner, kind="stable")
+        owner, repeated = owner[order], repeated[order]
+        done = []
+        for part in text_slices(docs.select(["doc_id", "text"]).to_batches()):
             data, bounds = text_buffer(part.column("text"))
             words = hash_words(data, bounds, PLAIN)
             hashes, at = window_hashes(words, width)
             window_from = np.searchsorted(at, words.first)
             out = []
-            for i, (doc_id, repeats) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("repeats"))):
+            for i, doc_id in enumerate(part.column("doc_id").to_pylist()):
                 a, b = words.first[i], words.first[i + 1]
                 covered = np.zeros(b - a, bool)
-                if repeats.is_valid and len(repeats):
+                own_repeats = slice(0, 0) if doc_id is None else slice(*np.searchsorted(owner, [doc_id, doc_id + 1]))
+                if own_repeats.stop > own_repeats.start:
                     own = slice(window_from[i], window_from[i + 1])
-                    bad = np.isin(hashes[own], np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in repeats.values]))
+                    begins = at[own][np.isin(hashes[own], repeated[own_repeats])] - a
                     step = np.zeros(b - a + 1, np.int64)
-                    begins = at[own][bad] - a
                     step[begins] += 1
-                    np.subtract.at(step, begins + width, 1)
+                    step[begins + width] -= 1  # begins are distinct, so each place changes once
                     covered = np.cumsum(step[:-1]) > 0
                 kept = [data[s:e].tobytes() for s, e in zip(words.start[a:b][~covered], words.end[a:b][~covered])]
                 out.append((doc_id, b" ".join(kept).decode(), b - a, int(covered.sum()), intervals(covered)))
-            ids, text, n_words, n_removed, removed = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(text, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()),
-                 pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))],
-                ["doc_id", "text", "n_words", "n_removed", "removed"])
-
-    return texts.join(per_doc.hint("shuffle_hash"), "doc_id", "left").mapInArrow(run, RESULT)
+            done.append(pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema))
+        return pa.Table.from_batches(done, schema)
+
+    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
+                        ("removed", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))])
+    # Rows without an id have no repeats; they are dealt by their text.
+    dealt = texts.withColumn("slice", F.coalesce(
+        F.pmod(F.pmod("doc_id", F.lit(1_000_003)), F.lit(slices)), F.pmod(F.xxhash64("text"), F.lit(slices))).cast("int"))
+    return dealt.groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(run, RESULT)
