@@ -42,6 +42,8 @@ BAND = 4
 LEAST_SEGMENTS = 4096
 #: Entries of the table of n-gram frequencies; bounds what is broadcast.
 FREQUENCIES = 1 << 16
+#: Classes of the small profile kept of every set.
+PROFILE = 256
 
 
 def shingle_sets(part: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,6 +72,18 @@ def set_keys(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
+def profiles(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """How many n-grams of each set fall into each of PROFILE classes; null if a count needs more than a byte.
+
+    Two sets can share no more than the smaller count of every class, which
+    rules out most candidates without reading their sets.
+    """
+    sets = len(first) - 1
+    place = np.repeat(np.arange(sets), np.diff(first)) * PROFILE + (grams >> np.uint64(40)).astype(np.int64) % PROFILE
+    counts = np.bincount(place, minlength=sets * PROFILE).reshape(sets, PROFILE)
+    return pa.array([None if row.max() > 255 else row.astype(np.uint8).tobytes() for row in counts], pa.binary())
+
+
 def band_start(size: np.ndarray) -> np.ndarray:
     """The smallest size in each size's band."""
     level = np.floor(np.log(np.maximum(size, SMALL) / SMALL) / np.log(BAND) + 1e-9).astype(np.int64)
@@ -128,20 +142,20 @@ def describe(texts: DataFrame, n: int) -> DataFrame:
     """Per document its set's size and key; and, in rows without a document, how often n-grams occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "slot", "uses"]
+        names = ["doc_id", "n_shingles", "set_key", "profile", "slot", "uses"]
         uses = np.zeros(FREQUENCIES, np.int64)
         nothing = lambda k: pa.nulls(k, pa.int64())
         for part in text_slices(batches):
             grams, first = shingle_sets(part, n)
             uses += np.bincount((grams % np.uint64(FREQUENCIES)).astype(np.int64), minlength=FREQUENCIES)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(set_keys(grams, first)),
+                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(set_keys(grams, first)), profiles(grams, first),
                  nothing(len(part)), nothing(len(part))], names)
         slot = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays(
-            [nothing(len(slot))] * 3 + [pa.array(slot), pa.array(uses[slot])], names)
+            [nothing(len(slot))] * 3 + [pa.nulls(len(slot), pa.binary()), pa.array(slot), pa.array(uses[slot])], names)
 
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, slot long, uses long")
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, profile binary, slot long, uses long")
 
 
 def shared_entries(texts: DataFrame, n: int, threshold: float, frequency: np.ndarray, slices: int) -> DataFrame:
@@ -182,12 +196,39 @@ def shared_entries(texts: DataFrame, n: int, threshold: float, frequency: np.nda
     return packed.groupBy("slice").applyInArrow(buckets, "bucket long, set_key long").distinct()
 
 
-def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those of the (a, b) pairs whose whole sets reach the threshold."""
-    a = sets.toDF("a", "set_a")
-    b = sets.toDF("b", "set_b")
+def plausible(pairs: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:
+    """The (a, b) pairs whose sizes and profiles allow the threshold."""
+    side = lambda name: firsts.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("profile").alias(f"profile_{name}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = batch.column("profile_a"), batch.column("profile_b")
+            known = np.flatnonzero(x.is_valid().to_numpy(zero_copy_only=False) & y.is_valid().to_numpy(zero_copy_only=False))
+            keep = np.ones(len(batch), bool)
+            if len(known):
+                read = lambda c: np.frombuffer(b"".join(c.take(pa.array(known)).to_pylist()), np.uint8).reshape(-1, PROFILE)
+                common = np.minimum(read(x), read(y)).sum(axis=1, dtype=np.int64)
+                sizes = batch.column("size_a").to_numpy()[known] + batch.column("size_b").to_numpy()[known]
+                keep[known] = common >= threshold * (sizes - common) - 1e-9
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    fitting = pairs.join(side("b"), "b").join(side("a"), "a").filter(
+        F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b") - 1e-9)
+    return fitting.select("a", "b", "size_a", "size_b", "profile_a", "profile_b").mapInArrow(run, "a long, b long")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Those of the (a, b) pairs whose whole sets, read from the texts, reach the threshold."""
+    pairs = plausible(pairs, firsts, threshold).checkpoint()
+    if pairs.isEmpty():
+        return pairs
+
+    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            grams, first = shingle_sets(part, n)
+            yield pa.RecordBatch.from_arrays([part.column("set_key"), binary_rows(grams, first)], ["set_key", "grams"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(len(batch), bool)
             for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
@@ -196,7 +237,12 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 keep[i] = common >= threshold * (len(x) + len(y) - common) - 1e-9
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+    members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+    wanted = firsts.select("set_key", "first_id").join(members, "set_key")
+    sets = staged(texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("set_key", "text")
+                  .mapInArrow(read_sets, "set_key long, grams binary"), "ngram-candidates")
+    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = N, threshold: float = 0.75) -> DataFrame:
@@ -221,21 +267,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = N, threshold: float = 0.75)
     frequency = np.zeros(FREQUENCIES, np.int64)
     for slot, uses in table:
         frequency[slot] = uses
-    sizes = described.filter("slot IS NULL").select("doc_id", "n_shingles", "set_key")
-    firsts = sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    sizes = described.filter("slot IS NULL").select("doc_id", "n_shingles", "set_key", "profile")
+    firsts = staged(
+        sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "profile")
+        .agg(F.min("doc_id").alias("first_id")), "ngram-firsts")
 
     buckets = staged(shared_entries(texts.filter("doc_id IS NOT NULL"), n, threshold, frequency, slices), "ngram-buckets")
 
-    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            grams, first = shingle_sets(part, n)
-            yield pa.RecordBatch.from_arrays([part.column("set_key"), binary_rows(grams, first)], ["set_key", "grams"])
-
-    wanted = buckets.select("set_key").distinct().join(firsts, "set_key")
-    sets = staged(texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("set_key", "text")
-                  .dropDuplicates(["set_key"]).mapInArrow(read_sets, "set_key long, grams binary"), "ngram-candidates")
-
-    groups = linked_groups(buckets.withColumnRenamed("set_key", "node"), lambda pairs: verified(pairs, sets, threshold))
+    groups = linked_groups(buckets.withColumnRenamed("set_key", "node"), lambda pairs: verified(pairs, texts, firsts, n, threshold))
     classes = firsts.join(groups, firsts["set_key"] == groups["node"], "left").select(
         firsts["set_key"], F.coalesce("component", "set_key").alias("class"), "first_id")
     smallest = classes.groupBy("class").agg(F.min("first_id").alias("component_id"))
