@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,7 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.toDF("node", "component").union(links.select("b", "b").distinct())
 
 
-def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame], traits: DataFrame,
+                  possible: Callable[[Column, Column], Column]) -> DataFrame:
     """(node, component) of the links among nodes that share a bucket.
 
     ``buckets`` has the columns ``bucket`` and ``node``; ``verified`` keeps those of
@@ -60,7 +61,9 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
     the square of its size, so every member is first compared with one of them
     only. Those that are connected after that need no more comparisons; only
     members still apart are compared with each other, so no link between groups
-    is missed.
+    is missed. ``traits`` has one small row per ``node``, and ``possible`` says of
+    two such rows whether a link can be; where many nodes are almost linked, it
+    keeps their pairs from being made at all.
     """
     centre = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
     stars = buckets.join(centre, "bucket").select("a", F.col("node").alias("b")).filter("a <> b").distinct()
@@ -70,7 +73,10 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
               .select("bucket", "node", F.coalesce("part", "node").alias("part")))
     apart = placed.groupBy("bucket").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("centre")).filter("low < high")
-    unsettled = placed.join(apart, "bucket").filter("node <> centre").select("bucket", "node", "part").checkpoint()
-    pairs = (unsettled.toDF("bucket", "a", "part_a").join(unsettled.toDF("bucket", "b", "part_b"), "bucket")
-             .filter("a < b AND part_a <> part_b").select("a", "b").distinct())
+    unsettled = placed.join(apart, "bucket").filter("node <> centre").select("bucket", "node", "part")
+    told = traits.select(F.col("node").alias("member"), F.struct(traits.columns).alias("trait"))
+    unsettled = unsettled.join(told, unsettled["node"] == told["member"]).select("bucket", "part", "trait").checkpoint()
+    one, other = unsettled.toDF("bucket", "part_a", "x"), unsettled.toDF("bucket", "part_b", "y")
+    pairs = (one.join(other, "bucket").filter((F.col("x.node") < F.col("y.node")) & (F.col("part_a") != F.col("part_b")))
+             .filter(possible(F.col("x"), F.col("y"))).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     return connected_components(links.union(verified(pairs)))

@@ -75,6 +75,8 @@ def near_fingerprints(found: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
         F.xxhash64("at.table", "at.bits").alias("bucket"), F.col("fingerprint").alias("node"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = rows.join(shared.select("bucket"), "bucket").checkpoint()
-    groups = linked_groups(buckets, lambda pairs: pairs.filter(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius))
+    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= radius
+    groups = linked_groups(buckets, lambda pairs: pairs.filter(near(F.col("a"), F.col("b"))),
+                           distinct.toDF("node"), lambda x, y: near(x["node"], y["node"]))
     return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "fingerprint").alias("nearest_class"))

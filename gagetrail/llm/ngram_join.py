@@ -23,10 +23,11 @@ are not connected after that are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gagetrail.llm.components import linked_groups
@@ -72,16 +73,21 @@ def set_keys(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]]).view(np.int64)
 
 
-def profiles(grams: np.ndarray, first: np.ndarray) -> pa.Array:
-    """How many n-grams of each set fall into each of PROFILE classes; null if a count needs more than a byte.
+def sketches(grams: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Two small descriptions of each set that bound what it can share with another.
 
-    Two sets can share no more than the smaller count of every class, which
-    rules out most candidates without reading their sets.
+    The profile counts the set's n-grams in PROFILE classes: two sets share no
+    more than the smaller count of every class. It is null if a count needs more
+    than a byte. The parity has one bit for each of twice as many classes, set if
+    the count is odd: two sets differ in at least as many n-grams as bits.
     """
-    sets = len(first) - 1
-    place = np.repeat(np.arange(sets), np.diff(first)) * PROFILE + (grams >> np.uint64(40)).astype(np.int64) % PROFILE
-    counts = np.bincount(place, minlength=sets * PROFILE).reshape(sets, PROFILE)
-    return pa.array([None if row.max() > 255 else row.astype(np.uint8).tobytes() for row in counts], pa.binary())
+    sets, classes = len(first) - 1, 2 * PROFILE
+    place = np.repeat(np.arange(sets), np.diff(first)) * classes + (grams >> np.uint64(40)).astype(np.int64) % classes
+    counts = np.bincount(place, minlength=sets * classes).reshape(sets, classes)
+    parity = np.packbits((counts & 1).astype(np.uint8), axis=1).view(np.int64)
+    counts = counts[:, :PROFILE] + counts[:, PROFILE:]
+    profile = pa.array([None if row.max() > 255 else row.astype(np.uint8).tobytes() for row in counts], pa.binary())
+    return profile, pa.ListArray.from_arrays(np.arange(0, parity.size + 1, parity.shape[1], dtype=np.int32), pa.array(parity.ravel()))
 
 
 def band_start(size: np.ndarray) -> np.ndarray:
@@ -142,20 +148,20 @@ def describe(texts: DataFrame, n: int) -> DataFrame:
     """Per document its set's size and key; and, in rows without a document, how often n-grams occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_key", "profile", "slot", "uses"]
+        names = ["doc_id", "n_shingles", "set_key", "profile", "parity", "slot", "uses"]
         uses = np.zeros(FREQUENCIES, np.int64)
         nothing = lambda k: pa.nulls(k, pa.int64())
         for part in text_slices(batches):
             grams, first = shingle_sets(part, n)
             uses += np.bincount((grams % np.uint64(FREQUENCIES)).astype(np.int64), minlength=FREQUENCIES)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(set_keys(grams, first)), profiles(grams, first),
+                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(set_keys(grams, first)), *sketches(grams, first),
                  nothing(len(part)), nothing(len(part))], names)
         slot = np.flatnonzero(uses)
         yield pa.RecordBatch.from_arrays(
-            [nothing(len(slot))] * 3 + [pa.nulls(len(slot), pa.binary()), pa.array(slot), pa.array(uses[slot])], names)
+            [nothing(len(slot))] * 3 + [pa.nulls(len(slot), pa.binary()), pa.nulls(len(slot), pa.list_(pa.int64())), pa.array(slot), pa.array(uses[slot])], names)
 
-    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, profile binary, slot long, uses long")
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key long, profile binary, parity array<long>, slot long, uses long")
 
 
 def shared_entries(texts: DataFrame, n: int, threshold: float, frequency: np.ndarray, slices: int) -> DataFrame:
@@ -267,14 +273,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = N, threshold: float = 0.75)
     frequency = np.zeros(FREQUENCIES, np.int64)
     for slot, uses in table:
         frequency[slot] = uses
-    sizes = described.filter("slot IS NULL").select("doc_id", "n_shingles", "set_key", "profile")
+    sizes = described.filter("slot IS NULL").select("doc_id", "n_shingles", "set_key", "profile", "parity")
     firsts = staged(
-        sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "profile")
+        sizes.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key", "n_shingles", "profile", "parity")
         .agg(F.min("doc_id").alias("first_id")), "ngram-firsts")
 
     buckets = staged(shared_entries(texts.filter("doc_id IS NOT NULL"), n, threshold, frequency, slices), "ngram-buckets")
 
-    groups = linked_groups(buckets.withColumnRenamed("set_key", "node"), lambda pairs: verified(pairs, texts, firsts, n, threshold))
+
+    def possible(x: Column, y: Column) -> Column:
+        """Length filter, and the differences that the parities show against those the threshold allows."""
+        sizes = x["n_shingles"] + y["n_shingles"]
+        differences = reduce(Column.__add__, [F.bit_count(F.get(x["parity"], i).bitwiseXOR(F.get(y["parity"], i)))
+                                              for i in range(2 * PROFILE // 64)])
+        return ((F.least(x["n_shingles"], y["n_shingles"]) >= threshold * F.greatest(x["n_shingles"], y["n_shingles"]) - 1e-9)
+                & (differences <= (1 - threshold) / (1 + threshold) * sizes + 1e-9))
+
+    groups = linked_groups(
+        buckets.withColumnRenamed("set_key", "node"), lambda pairs: verified(pairs, texts, firsts, n, threshold),
+        firsts.select(F.col("set_key").alias("node"), "n_shingles", "parity"), possible)
     classes = firsts.join(groups, firsts["set_key"] == groups["node"], "left").select(
         firsts["set_key"], F.coalesce("component", "set_key").alias("class"), "first_id")
     smallest = classes.groupBy("class").agg(F.min("first_id").alias("component_id"))
