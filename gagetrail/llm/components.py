@@ -58,7 +58,7 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
 
     ``buckets`` has the columns ``bucket`` and ``node``; ``verified`` keeps those of
     its (a, b) pairs that are links. Comparing all members of a bucket would take
-    the square of its size, so every member is first compared with one of them
+    the square of its size, so every member is first compared with one other node
     only. Those that are connected after that need no more comparisons; only
     members still apart are compared with each other, so no link between groups
     is missed. ``traits`` has one small row per ``node``, and ``possible`` says of
@@ -66,7 +66,9 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
     keeps their pairs from being made at all.
     """
     centre = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
-    stars = buckets.join(centre, "bucket").select("a", F.col("node").alias("b")).filter("a <> b").distinct()
+    shared = buckets.join(centre, "bucket").select("a", F.col("node").alias("b")).filter("a <> b").groupBy("a", "b").count()
+    # A member is compared with the one centre that it shares most buckets with.
+    stars = shared.groupBy("b").agg(F.max(F.struct("count", "a")).alias("most")).select("most.a", "b")
     links = verified(stars).checkpoint()
     groups = connected_components(links).toDF("member", "part")
     placed = (buckets.join(groups, buckets["node"] == groups["member"], "left")
