@@ -16,8 +16,9 @@ differences (4 bytes each). All numbers are little-endian.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ HEADER = 7
 #: Share of a block's values that its width must fit.
 FITTING = 0.9
 ROW_IDS = 1 << 18
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Distinct words whose ids a Python worker remembers, over all its tasks.
+REMEMBERED = 1_000_000
 FILE = ("part int, place long, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, "
         "block_starts array<int>, blocks binary")
 
@@ -99,6 +100,12 @@ def unpack_blocks(data: np.ndarray, start: np.ndarray) -> np.ndarray:
     return (values + least[:, None]).ravel()
 
 
+@lru_cache(maxsize=2)
+def word_encoder(definition: str, end_id: int) -> WordEncoder:
+    """The worker's encoder; tasks that follow each other in one worker share what it remembers."""
+    return WordEncoder(definition, end_id)
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words it has seen.
 
@@ -111,7 +118,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, an end id after each text, and the number of ids of each text."""
@@ -121,11 +128,11 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        ids = [self.known[w] for w in distinct] + [[self.end_id]]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        pool = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        ids = [self.known[w] for w in distinct] + [array("I", [self.end_id]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool = np.frombuffer(b"".join(ids), np.uint32)
         ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
         word = np.insert(flat.indices.to_numpy().astype(np.int64), ends, len(ids) - 1)
         many = sizes[word]
@@ -148,7 +155,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         definition = spark.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition.value, end_id)
+        encoder = word_encoder(definition.value, end_id)
         part, place, first_id = TaskContext.get().partitionId(), 0, 0
         for batch in text_slices(batches):
             ids, lengths = encoder.encode(batch.column("text"))
