@@ -65,6 +65,25 @@ def parse_date(c: Column | str, formats: tuple[str, ...] = IMPORT_FORMATS,
     return F.coalesce(*[_one_format(text, name) for name in formats], F.lit(None).cast("date"))
 
 
+def upload_date(text: Column) -> Column:
+    """The date of an upload sheet's text cell: year first, or month, day and a year of four or two digits.
+
+    The parts take the same separator (``-``, ``/`` or ``.``), and a time of day
+    after them is dropped. Two-digit years below 70 are 20yy, the others 19yy.
+    """
+    time = r"(?:\s+([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+    found = None
+    for pattern, (y, m, d) in ((r"^([0-9]{4})([-/.])([0-9]{1,2})\2([0-9]{1,2})" + time, (1, 3, 4)),
+                               (r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4}|[0-9]{2})" + time, (4, 1, 3))):
+        part = lambda i: F.regexp_extract(text, pattern, i)
+        short = part(y).try_cast("int")
+        year = F.when(F.length(part(y)) > 2, short).when(short < 70, short + 2000).otherwise(short + 1900)
+        date = F.when(text.rlike(pattern) & (year >= 1), F.try_to_date(
+            F.format_string("%04d-%02d-%02d", year, part(m).try_cast("int"), part(d).try_cast("int")), "yyyy-MM-dd"))
+        found = date if found is None else F.coalesce(found, date)
+    return found
+
+
 def datetime_cell_date(c: Column | str) -> Column:
     """The date of a workbook date-time cell, written ``yyyy-MM-dd HH:mm:ss[.f]``."""
     text = F.col(c) if isinstance(c, str) else c

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 def error_list(codes: list[Column]) -> Column:
     """Sorted, distinct error codes of a row; empty when the row is clean."""
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
+    # array_except also removes repeats; these functions stay in generated code, unlike array_compact and array_sort.
+    return F.sort_array(F.array_except(F.array(*codes), F.array(F.lit(None).cast("string"))))
 
 
 def too_long(col: str, limit: int, name: str | None = None) -> Column:

@@ -253,7 +253,7 @@ def events_without_readings(spark: SparkSession, folder: str) -> DataFrame:
 def gages_without_events(spark: SparkSession, folder: str) -> DataFrame:
     """Registered gages with no calibration event."""
     gages = _t(spark, folder, "gage_registry").select("id", "serial_number")
-    used = _t(spark, folder, "calibration_events").select(F.col("gage_id").alias("id")).filter(F.col("id").isNotNull())
+    used = _t(spark, folder, "calibration_events").select(F.col("gage_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     return gages.join(used, "id", "left_anti")
 
 
@@ -482,13 +482,19 @@ def import_by_header(spark: SparkSession, folder: str) -> DataFrame:
     store = new_store(spark, folder, "import_by_header")
     path = store.version_path("gage_current", DEFAULT_LOAD_ID)
     store.write(result.table, path)
+    store.write(result.verdicts, f"{store.root}/sheet_report/load_id={DEFAULT_LOAD_ID}")
     store.publish({"gage_current": TableState([], DEFAULT_LOAD_ID, [])})
     return result.inserted.drop("_row")
 
 
 def append_records(spark: SparkSession, folder: str) -> DataFrame:
     """Upload records bulk-inserted by column name, with no conflict handling."""
-    inserted, _ = header_import.append_batches(_records(spark, folder), _run_ts())
+    inserted, verdicts = header_import.append_batches(_records(spark, folder), _run_ts())
+    store = new_store(spark, folder, "append_records")
+    path = store.version_path("gage_current", DEFAULT_LOAD_ID)
+    store.write(header_import.with_new_rows(_t(spark, folder, "current_gages"), inserted), path)
+    store.write(verdicts, f"{store.root}/sheet_report/load_id={DEFAULT_LOAD_ID}")
+    store.publish({"gage_current": TableState([], DEFAULT_LOAD_ID, [])})
     return inserted
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,18 @@ def incremental_import(spark: SparkSession, rows: DataFrame, store: CalibrationS
     """Apply workbooks in ascending path order, ``files_per_load`` files per load.
 
     Each load reads only its own files (a pushed-down filter on ``_file``) and
-    publishes the three tables before the next one starts. Returns the final
-    gages, one row per serial, with their event and reading counts.
+    publishes the three tables before the next one starts. A load is named by the
+    paths of its files, so a later run over more files loads only the new ones
+    (keep ``files_per_load`` at 1 for that). Returns the final gages, one row per
+    serial, with their event and reading counts.
     """
-    names = [r[0] for r in rows.select("_file").distinct().orderBy("_file").collect()]
+    rows = rows.persist()  # every load reads a few of the files
+    names = [r[0] for r in rows.select("_file").distinct().orderBy("_file").toLocalIterator()]
     for i in range(0, len(names), files_per_load):
         group = names[i:i + files_per_load]
         import_calibrations(spark, rows.filter(F.col("_file").isin(group)), store,
-                            f"{load_prefix}-{i // files_per_load:06d}", run_ts, on_write=on_write)
+                            f"{load_prefix}-{hashlib.md5(chr(10).join(group).encode()).hexdigest()}", run_ts, on_write=on_write)
+    rows.unpersist()
     return gage_counts(store)
 
 

@@ -4,7 +4,7 @@ Each upload sheet is one all-or-nothing batch. Its records are the sheet's
 rows keyed by the stripped header names of row 1. A batch is inserted only if
 every header names a table column, every record has a serial that is unique
 in the sheet and not yet stored, texts fit their limits and dates are empty,
-date-time cells or ``yyyy-MM-dd`` text.
+date-time cells or text in one of the accepted forms.
 
 Sheets are applied in path order, so a serial inserted by an earlier sheet
 blocks a later one. That order dependence is resolved in rounds over
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gagetrail.functions.dates import datetime_cell_date
+from gagetrail.functions.dates import datetime_cell_date, upload_date
 from gagetrail.functions.text import blank_to_null
 from gagetrail.operators.cleaning import iso_datetime
 from gagetrail.operators.keys import number_rows
@@ -47,7 +47,8 @@ def header_records(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Records of the upload sheets with the table's columns as typed values.
 
     Adds ``_headers`` (the sheet's kept header names), ``_date_ok`` and
-    ``_preview`` (the record as JSON with explicit nulls).
+    ``_preview`` (the record as JSON with explicit nulls). ``_iso_ok`` is the
+    stricter date rule of the plain append.
     """
     rows = header_rows(files, cells)
     out = {}
@@ -57,7 +58,9 @@ def header_records(files: DataFrame, cells: DataFrame) -> DataFrame:
         if c == "date_calibrated":
             text = blank_to_null(raw)
             out[c] = (F.when(kind == "datetime", datetime_cell_date(raw))
-                      .when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd")))
+                      .otherwise(upload_date(text)))
+            iso_ok = text.isNull() | (kind == "datetime") | (
+                text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull())
             date_ok = text.isNull() | (kind == "datetime") | out[c].isNotNull()
         else:
             out[c] = (F.when(kind == "datetime", F.date_format(datetime_cell_date(raw), "yyyy-MM-dd"))
@@ -74,16 +77,18 @@ def header_records(files: DataFrame, cells: DataFrame) -> DataFrame:
         *[v.alias(k) for k, v in out.items()],
         F.transform("headers", lambda h: h["name"]).alias("_headers"),
         date_ok.alias("_date_ok"),
+        iso_ok.alias("_iso_ok"),
         preview.alias("_preview"),
     )
 
 
 def record_errors(records: DataFrame, check_serials: bool = True) -> DataFrame:
     """Per record, the codes that fail its batch (before checking other batches)."""
-    known = F.array(*[F.lit(c) for c in INSERT_COLUMNS])
+    known = F.array(*[F.lit(c) for c in (INSERT_COLUMNS if check_serials else CURRENT_COLUMNS)])
     unknown = F.transform(F.array_except(F.col("_headers"), known),
                           lambda h: F.concat(F.lit("unknown_column:"), h))
-    codes = [F.when(~F.col("_date_ok"), F.lit("date_calibrated:invalid"))]
+    date_ok = F.col("_date_ok" if check_serials else "_iso_ok")
+    codes = [F.when(~F.coalesce(date_ok, F.lit(False)), F.lit("date_calibrated:invalid"))]
     if check_serials:
         codes.append(F.when(F.col("serial_number").isNull(), F.lit("serial_number:null")))
         codes += [F.when(F.length(c) > n, F.lit(f"{c}:too_long")) for c, n in CURRENT_TEXT_LIMITS.items()]
@@ -125,27 +130,26 @@ def sheet_verdicts(records: DataFrame, current: DataFrame) -> DataFrame:
     return out.select("_file", "records", (F.size("errors") == 0).alias("accepted"), "errors")
 
 
-def resolve_order(candidates: DataFrame, pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_order(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     """Which candidate sheets are inserted when sheets apply in path order.
 
     ``candidates`` are sheets with no error of their own; ``pairs`` their
     (sheet, serial) pairs. A candidate is inserted unless an earlier inserted
     sheet holds one of its serials. Each round decides every sheet that comes
     first for all its serials, then rejects the undecided sheets sharing a
-    serial with a sheet just inserted. Rounds are checkpointed.
+    serial with a sheet just inserted. The first sheet left is always decided,
+    so the rounds end. Each is checkpointed.
     """
     spark = candidates.sparkSession
     undecided = pairs.join(candidates, "_file", "left_semi").checkpoint()
     accepted = spark.createDataFrame([], "_file string")
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
+    while not undecided.isEmpty():
         first = undecided.groupBy("serial_number").agg(F.min("_file").alias("_first"))
         ready = (undecided.join(first, "serial_number")
                  .groupBy("_file").agg(F.bool_and(F.col("_first") == F.col("_file")).alias("_ready"))
                  .filter("_ready").select("_file"))
         newly = ready.checkpoint()
-        accepted = accepted.unionByName(newly).checkpoint()
+        accepted = accepted.unionByName(newly)
         taken = undecided.join(newly, "_file", "left_semi").select("serial_number").distinct()
         blocked = undecided.join(taken, "serial_number", "left_semi").select("_file").distinct()
         undecided = (undecided.join(newly, "_file", "left_anti")
@@ -164,6 +168,13 @@ def insert_rows(records: DataFrame, run_ts: Column) -> DataFrame:
     return records.select("_file", "_row", *INSERT_COLUMNS, run_ts.alias("updated_at"))
 
 
+def with_new_rows(current: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The flat table with the inserted records appended under new ids."""
+    top = int(current.agg(F.max("id")).first()[0] or 0)
+    new = number_rows(inserted.select(*INSERT_COLUMNS, "updated_at", "_file", "_row"), ["_file", "_row"], top + 1, "id")
+    return current.select(*CURRENT_COLUMNS).unionByName(new.select(*CURRENT_COLUMNS))
+
+
 def import_by_header(spark: SparkSession, files: DataFrame, cells: DataFrame, current: DataFrame,
                      run_ts: str) -> HeaderResult:
     """Judge every upload sheet and append the accepted ones' records to the flat table."""
@@ -172,11 +183,7 @@ def import_by_header(spark: SparkSession, files: DataFrame, cells: DataFrame, cu
     verdicts = sheet_verdicts(records, current)
     good = verdicts.filter("accepted").select("_file")
     inserted = insert_rows(records.join(good, "_file", "left_semi"), ts)
-    max_id = int(current.agg(F.max("id")).first()[0] or 0)
-    new = number_rows(inserted.select(*INSERT_COLUMNS, "updated_at", "_file", "_row"),
-                      ["_file", "_row"], max_id + 1, "id")
-    table = current.select(*CURRENT_COLUMNS).unionByName(new.select(*CURRENT_COLUMNS))
-    return HeaderResult(inserted=inserted, verdicts=verdicts, table=table)
+    return HeaderResult(inserted=inserted, verdicts=verdicts, table=with_new_rows(current, inserted))
 
 
 def append_batches(records: DataFrame, run_ts: Column) -> tuple[DataFrame, DataFrame]:

@@ -24,7 +24,7 @@ from gagetrail.operators.joins import DEFAULT_ROWS_PER_TASK, salted_join
 from gagetrail.operators.keys import event_key, gage_key, reading_key
 from gagetrail.operators.merge import latest_per_key, merge_latest
 from gagetrail.operators.quality import error_list
-from gagetrail.plans.store import CalibrationStore, TableState, write_together
+from gagetrail.plans.store import CalibrationStore, TableState, load_key, write_together
 from gagetrail.schemas import (
     CHECKPOINTS, ENTRY_STATUS_DEFAULT, GAGE_ATTRIBUTES, GAGES_SCHEMA, TEXT_LIMITS,
 )
@@ -163,10 +163,10 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
                      ) -> HistoryResult:
     """Load payloads into the store's three tables, rejecting whole payloads."""
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    state = store.state()
     w = dict(on_write=on_write)
+    key = load_key("histories", load_id)
     # Only the verdicts are staged; accepted payloads are read again from the input.
-    judged_path = store.staging_path(load_id, "verdicts")
+    judged_path = store.staging_path(key, "verdicts")
     store.write(judged_payloads(payloads).select("_file", "_row", "serial_number", "errors"),
                 judged_path, **w)
     judged = spark.read.parquet(judged_path)
@@ -177,43 +177,40 @@ def import_histories(spark: SparkSession, payloads: DataFrame, store: Calibratio
         F.lit("entry").alias("source"), "_file", "_row", "serial_number",
         F.lit(None).cast("string").alias("raw_date"), "errors")
     winners = latest_per_key(accepted, "serial_number", GAGE_ATTRIBUTES, order=["_row"])
-    gages = store.read("gages", state)
-    merged = merge_latest(gages, winners, "serial_number", GAGE_ATTRIBUTES, ["id", "created_at"])
-    next_gages = merged.select(
-        F.when(F.col("_in_target"), F.col("id")).otherwise(gage_key(F.col("serial_number"))).alias("id"),
-        "serial_number", *GAGE_ATTRIBUTES,
-        F.when(F.col("_in_target"), F.col("created_at")).otherwise(ts).alias("created_at"),
-    ).select(*[f.name for f in GAGES_SCHEMA.fields])
-    gages_path = store.version_path("gages", load_id)
     events = history_events(accepted)
     report = load_counts(judged.select((F.size("errors") == 0).alias("accepted")), "accepted", "histories")
-    write_together(store, [
-        (rejects, store.part_path("quarantine", load_id)),
-        (next_gages, gages_path),
-        (history_readings(events, load_id), store.part_path("calibration_measurements", load_id)),
-        (report, store.part_path("load_report", load_id)),
-    ], on_write)
-
-    ids = spark.read.parquet(gages_path).select(
-        F.col("serial_number").alias("_gs"), F.col("id").alias("gage_id"))
-    rows = salted_join(events, ids, "serial_number", "_gs", ["_row", "event_pos"], "inner", rows_per_task)
-    event_table = rows.select(
-        event_key(F.lit(load_id), F.col("_file"), F.col("_row"), F.col("event_pos")).alias("id"),
-        "gage_id", "sn_gage_used_to_cal", "date_calibrated", "calibrated_by",
-        *TARGETS.values(), "status", "notes", ts.alias("created_at"),
-    )
-    store.write(event_table, store.part_path("calibrations", load_id), **w)
-
-    def add(name: str) -> TableState:
-        st = state[name]
-        return TableState(st.base, st.version, sorted(set(st.loads) | {load_id}))
-
-    store.publish({
-        "gages": TableState(state["gages"].base, load_id, []),
-        **{n: add(n) for n in ("calibrations", "calibration_measurements", "quarantine", "load_report")},
-    })
+    parts = {name: store.part_path(name, key) for name in
+             ("calibrations", "calibration_measurements", "quarantine", "load_report")}
+
+    def merge(state: dict[str, TableState], version: str) -> dict[str, TableState]:
+        merged = merge_latest(store.read("gages", state), winners, "serial_number", GAGE_ATTRIBUTES, ["id", "created_at"])
+        next_gages = merged.select(
+            F.when(F.col("_in_target"), F.col("id")).otherwise(gage_key(F.col("serial_number"))).alias("id"),
+            "serial_number", *GAGE_ATTRIBUTES,
+            F.when(F.col("_in_target"), F.col("created_at")).otherwise(ts).alias("created_at"),
+        ).select(*[f.name for f in GAGES_SCHEMA.fields])
+        gages_path = store.version_path("gages", version)
+        write_together(store, [
+            (rejects, parts["quarantine"]),
+            (next_gages, gages_path),
+            (history_readings(events, load_id), parts["calibration_measurements"]),
+            (report, parts["load_report"]),
+        ], on_write)
+        ids = spark.read.parquet(gages_path).select(
+            F.col("serial_number").alias("_gs"), F.col("id").alias("gage_id"))
+        rows = salted_join(events, ids, "serial_number", "_gs", ["_row", "event_pos"], "inner", rows_per_task)
+        event_table = rows.select(
+            event_key(F.lit(load_id), F.col("_file"), F.col("_row"), F.col("event_pos")).alias("id"),
+            "gage_id", "sn_gage_used_to_cal", "date_calibrated", "calibrated_by",
+            *TARGETS.values(), "status", "notes", ts.alias("created_at"),
+        )
+        store.write(event_table, parts["calibrations"], **w)
+        return {"gages": TableState(state["gages"].base, version, [])}
+
+    if key not in store.state()["load_report"].loads:
+        store.publish_load(key, merge, {name: [key] for name in parts})
     return HistoryResult(
         events=events.select(*HISTORY_OUTPUT),
         rejects=payload_rejects(judged),
-        report=spark.read.parquet(store.part_path("load_report", load_id)),
+        report=spark.read.parquet(parts["load_report"]),
     )

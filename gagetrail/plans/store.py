@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,15 @@ SCHEMAS = {
 VERSIONED = {"gages", "gage_current"}
 
 
+class StaleState(RuntimeError):
+    """Another load published after this one read the tables."""
+
+
+def load_key(job: str, load_id: str) -> str:
+    """Name of a load's folders: two jobs may use one load id."""
+    return f"{job}-{load_id}"
+
+
 @dataclass
 class TableState:
     """The parts of one table: base folders plus published load partitions."""
@@ -123,12 +133,22 @@ class CalibrationStore:
         return seqs[-1], json.loads(text)
 
     def state(self) -> dict[str, TableState]:
-        _, doc = self._latest_manifest()
-        return {name: TableState(**doc.get(name, {})) for name in SCHEMAS}
+        return self.snapshot()[1]
 
-    def publish(self, changes: dict[str, TableState]) -> int:
-        """Make a new state visible at once: one manifest file, written then renamed."""
+    def snapshot(self) -> tuple[int, dict[str, TableState]]:
+        """The newest published state and its number."""
         seq, doc = self._latest_manifest()
+        return seq, {name: TableState(**doc.get(name, {})) for name in SCHEMAS}
+
+    def publish(self, changes: dict[str, TableState], expected: int | None = None) -> int:
+        """Make a new state visible at once: one manifest file, written then renamed.
+
+        With ``expected``, the number of the state that the changes were worked
+        out from, raises StaleState if a newer one exists.
+        """
+        seq, doc = self._latest_manifest()
+        if expected is not None and seq != expected:
+            raise StaleState(f"state {seq} was published after state {expected} was read")
         for name, st in changes.items():
             doc[name] = {"base": st.base, "version": st.version, "loads": st.loads}
         d = self._manifest_dir()
@@ -141,10 +161,31 @@ class CalibrationStore:
         finally:
             out.close()
         final = self._path(f"{d}/{seq + 1:010d}.json")
-        if not fs.rename(tmp, final):
-            raise RuntimeError(f"another load published {final} first; rerun this load")
+        if fs.exists(final) or not fs.rename(tmp, final):
+            raise StaleState(f"another load published {final} first")
         return seq + 1
 
+    def publish_load(self, key: str, merge: Callable[[dict[str, TableState], str], dict[str, TableState]],
+                     appended: dict[str, list[str]]) -> None:
+        """Publish a load on top of the newest state, whatever was published while it ran.
+
+        ``merge`` writes the next version of the load's versioned tables from the
+        given state, under the given version name, and returns their new states.
+        If another load publishes first, it is called again with the newer state.
+        ``appended`` names the parts that the load adds to each other table.
+        """
+        while True:
+            seq, state = self.snapshot()
+            changes = merge(state, f"{key}-{seq:010d}")
+            for name, parts in appended.items():
+                st = state[name]
+                changes[name] = TableState(st.base, st.version, sorted(set(st.loads) | set(parts)))
+            try:
+                self.publish(changes, seq)
+                return
+            except StaleState:
+                continue
+
     def attach_base(self, tables: dict[str, str]) -> None:
         """Start from existing tables (Parquet folders), when nothing is published yet."""
         seq, _ = self._latest_manifest()

@@ -26,11 +26,13 @@ def read_payload_files(spark: SparkSession, paths: str | list[str], parsed: str
     """
     schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
     (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .json(paths)
-        .withColumn("_source", F.col("_metadata.file_path"))
+        spark.read.text(paths).filter(F.trim("value") != "").select(
+            F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("p"),
+            "value", F.col("_metadata.file_path").alias("_source"))
+        # A list that holds a payload would be read as that payload.
+        .withColumn("damaged", F.when(F.ltrim("value").startswith("["), F.col("value")).otherwise(F.col(f"p.{CORRUPT}")))
+        .select(*[F.col(f"p.{f.name}").alias(f.name) for f in PAYLOAD_SCHEMA.fields],
+                F.col("damaged").alias(CORRUPT), "_source")
         .write.mode("overwrite").parquet(parsed)
     )
     raw = spark.read.parquet(parsed)
