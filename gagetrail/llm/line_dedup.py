@@ -3,8 +3,8 @@
 An exact set-similarity join of lines on their words. Each line's distinct words
 are ordered from rare to common. Two lines whose Jaccard similarity reaches the
 threshold must share a word among their first few in that order, so only those
-are looked up. A shared word's positions and the two lines' lengths rule most
-pairs out; the rest are verified on their whole word sets.
+are looked up. The lines' lengths, and how many of their first words they share,
+rule most pairs out; the rest are verified on their whole word sets.
 
 A line goes if an earlier line (by document id, then line number) matches it.
 Lines of one lookup list are first compared with its earliest line; only those
@@ -16,7 +16,7 @@ Everything here is DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gagetrail.llm.shuffle import staged
@@ -56,11 +56,30 @@ def word_set(line: Column, ranks: Column) -> Column:
         h.bitwiseAND(F.lit((1 << 47) - 1))))))
 
 
-def matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def plausible(rows: DataFrame, threshold: float) -> DataFrame:
+    """(later, earlier) of the pairs that share enough of their rarest words.
+
+    ``rows`` has one row per shared word of a pair. All other common words of two
+    lines lie beyond the looked-up part of one of them.
+    """
+    beyond = F.ceil(F.greatest("later_size", "earlier_size") * threshold - 1e-9) - 1
+    needed = (F.col("later_size") + F.col("earlier_size")) * (threshold / (1 + threshold)) - 1e-9
+    return (rows.groupBy("later", "earlier", "later_size", "earlier_size").agg(F.count("*").alias("shared"))
+            .filter(F.col("shared") + beyond >= needed).select("later", "earlier"))
+
+
+def matching(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, ranks: Column, threshold: float) -> DataFrame:
     """The ``later`` lines of (later, earlier) pairs whose whole word sets reach the threshold."""
-    later, earlier = sets.toDF("later", "later_set"), sets.toDF("earlier", "earlier_set")
+    pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return pairs.select("later")
+    wanted = pairs.select(F.col("later").alias("wanted")).union(pairs.select("earlier")).distinct()
+    places = firsts.join(wanted, firsts["line_key"] == wanted["wanted"]).select("wanted", "first.*").toDF("wanted", "in_doc", "at_line")
+    sets = staged(lines.join(places, (lines["doc_id"] == places["in_doc"]) & (lines["line_no"] == places["at_line"])
+                             & (lines["line_key"] == places["wanted"]))
+                  .select("wanted", word_set(F.col("line"), ranks).alias("words")), "line-sets")
     common = F.size(F.array_intersect("later_set", "earlier_set"))
-    return (pairs.join(later, "later").join(earlier, "earlier")
+    return (pairs.join(sets.toDF("later", "later_set"), "later").join(sets.toDF("earlier", "earlier_set"), "earlier")
             .filter(common >= threshold * (F.size("later_set") + F.size("earlier_set") - common) - 1e-9)
             .select("later").distinct())
 
@@ -78,38 +97,30 @@ def repeated_line_numbers(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = text_lines(texts).withColumn("line_key", F.xxhash64("line"))
     ranks = rarity(lines)
     places = staged(lines.select("doc_id", "line_no", "line_key"), "line-places")
-    firsts = places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    firsts = staged(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "line-firsts")
 
     sets = lines.select("line_key", word_set(F.col("line"), ranks).alias("words"))
     size = F.size("words")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
-    listed = (sets.select("line_key", size.alias("size"), F.posexplode(F.slice("words", F.lit(1), prefix)).alias("at", "word"))
+    listed = (sets.select("line_key", size.alias("size"), F.explode(F.slice("words", F.lit(1), prefix)).alias("word"))
               .distinct())
-    shared = listed.groupBy("word").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).filter("low < high")
-    lists = staged(listed.join(shared.select("word"), "word").join(firsts, "line_key"), "line-lists")
-
-    wanted = lists.select("line_key").distinct()
-    full = staged(lines.join(firsts.join(wanted, "line_key"), "line_key")
-                  .filter("first.doc_id = doc_id AND first.line_no = line_no").dropDuplicates(["line_key"])
-                  .select("line_key", word_set(F.col("line"), ranks).alias("words")), "line-sets")
-
-    def could_match(a: str, b: str) -> Column:
-        """Length filter, and positional filter: what follows the shared word must hold enough common words."""
-        sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-        left = F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at"))
-        before = F.least(F.col(f"{a}.at"), F.col(f"{b}.at"))
-        return ((F.least(f"{a}.size", f"{b}.size") >= threshold * F.greatest(f"{a}.size", f"{b}.size") - 1e-9)
-                & (left + before >= threshold / (1 + threshold) * sizes - 1e-9))
-
-    line = F.struct("first", "line_key", "size", "at")
-    earliest = lists.groupBy("word").agg(F.min(line).alias("e"))
-    stars = (lists.select("word", line.alias("l")).join(earliest, "word").filter("l.first > e.first").filter(could_match("l", "e"))
-             .select(F.col("l.line_key").alias("later"), F.col("e.line_key").alias("earlier")).distinct())
-    found = matching(stars, full, threshold).checkpoint()
-    open_lines = lists.join(found, lists["line_key"] == found["later"], "left_anti").select("word", line.alias("l"))
-    rest = (open_lines.join(lists.select("word", line.alias("e")), "word").filter("l.first > e.first").filter(could_match("l", "e"))
-            .select(F.col("l.line_key").alias("later"), F.col("e.line_key").alias("earlier")).distinct())
-    found = found.union(matching(rest, full, threshold))
+    whole_list = Window.partitionBy("word")
+    shared = (listed.withColumn("low", F.min("line_key").over(whole_list)).withColumn("high", F.max("line_key").over(whole_list))
+              .filter("low < high").select("word", "line_key", "size"))
+    lists = staged(shared.join(firsts, "line_key"), "line-lists")
+
+    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One row per shared word of every pair of lines in order and of fitting sizes."""
+        a = later.select("word", F.col("first").alias("later_first"), F.col("line_key").alias("later"), F.col("size").alias("later_size"))
+        b = earlier.select("word", F.col("first").alias("earlier_first"), F.col("line_key").alias("earlier"), F.col("size").alias("earlier_size"))
+        return a.join(b, "word").filter((F.col("later_first") > F.col("earlier_first")) & (
+            F.least("later_size", "earlier_size") >= threshold * F.greatest("later_size", "earlier_size") - 1e-9))
+
+    # Pairs that this first look misses are found by the second.
+    earliest = lists.groupBy("word").agg(F.min(F.struct("first", "line_key", "size")).alias("e")).select("word", "e.*")
+    found = matching(plausible(pairs(lists, earliest), threshold), lines, firsts, ranks, threshold).checkpoint()
+    rest = lists.join(found, lists["line_key"] == found["later"], "left_anti")
+    found = found.union(matching(plausible(pairs(rest, lists), threshold), lines, firsts, ranks, threshold))
 
     judged = (places.join(firsts, "line_key").join(found.withColumn("matched", F.lit(True)), F.col("line_key") == F.col("later"), "left")
               .withColumn("gone", F.col("matched").isNotNull() | (F.struct("doc_id", "line_no") > F.col("first"))))
