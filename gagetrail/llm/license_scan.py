@@ -107,7 +107,7 @@ def license_spans(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
               .agg(F.max("n_words").alias("n_words"), F.first("label").alias("label"), F.first("named").alias("named"),
                    F.min("first").alias("first"), (F.max("last") + K - 1).alias("last"),
                    F.least(F.lit(1.0), F.sum("votes") / F.first("template_runs")).alias("share")))
-    held = F.when(F.col("named"), F.col("share") == 1.0).otherwise(F.col("share") >= least_share)
+    held = F.col("template").isNotNull() & F.when(F.col("named"), F.col("share") == 1.0).otherwise(F.col("share") >= least_share)
     return merged.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.collect_list(F.when(held, F.struct("first", "last", "label", "named", "share")))).alias("spans"))

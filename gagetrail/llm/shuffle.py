@@ -13,6 +13,7 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gagetrail.llm.words import binary_rows
 from gagetrail.operators.joins import estimated_bytes
@@ -21,12 +22,17 @@ from gagetrail.session import work_dir
 SCHEMA = "slice int, known boolean, owners binary, counts binary, hashes binary"
 #: Text bytes whose postings one slice holds on average.
 BYTES_PER_SLICE = 64 << 20
+#: The optimizer estimates at least this much where it knows nothing.
+UNKNOWN_BYTES = 1 << 60
 
 
 def slice_count(docs: DataFrame) -> int:
     """Slices to deal postings into: as many as shuffle partitions, more if the input is large for them."""
     setting = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(setting, math.ceil((estimated_bytes(docs) or 0) / BYTES_PER_SLICE))
+    size = estimated_bytes(docs)
+    if size is None or size >= UNKNOWN_BYTES:  # no files behind it, such as a checkpoint: measure the texts
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(setting, math.ceil(size / BYTES_PER_SLICE))
 
 
 def pack(slices: int, to: np.ndarray, owner: np.ndarray, hashes: np.ndarray, known: bool = False) -> pa.RecordBatch:
