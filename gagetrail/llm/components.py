@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links give no rows.
     """
     ends = links.toDF("x", "y").filter("x IS NOT NULL AND y IS NOT NULL AND x <> y")
-    links = ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    links = ends.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().checkpoint()
     before = None
     while True:
         links = _star(_star(links, large=True), large=False).checkpoint()
@@ -59,13 +59,18 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
     ``buckets`` has the columns ``bucket`` and ``node``; ``verified`` keeps those of
     its (a, b) pairs that are links. Comparing all members of a bucket would take
     the square of its size, so every member is first compared with one other node
-    only. Those that are connected after that need no more comparisons; only
+    only: the most typical one, which shares the most with the others. In a group
+    of edited copies that is the copy nearest to their original, and it is linked
+    to nearly all that have a link. Those that are connected after that need no more comparisons; only
     members still apart are compared with each other, so no link between groups
     is missed. ``traits`` has one small row per ``node``, and ``possible`` says of
     two such rows whether a link can be; where many nodes are almost linked, it
     keeps their pairs from being made at all.
     """
-    centre = buckets.groupBy("bucket").agg(F.min("node").alias("a"))
+    typical = (buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("members")), "bucket")
+               .groupBy("node").agg(F.sum("members").alias("weight")))
+    centre = (buckets.join(typical, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("top"))
+              .select("bucket", F.col("top.node").alias("a")))
     shared = buckets.join(centre, "bucket").select("a", F.col("node").alias("b")).filter("a <> b").groupBy("a", "b").count()
     # A member is compared with the one centre that it shares most buckets with.
     stars = shared.groupBy("b").agg(F.max(F.struct("count", "a")).alias("most")).select("most.a", "b")
@@ -74,8 +79,8 @@ def linked_groups(buckets: DataFrame, verified: Callable[[DataFrame], DataFrame]
     placed = (buckets.join(groups, buckets["node"] == groups["member"], "left")
               .select("bucket", "node", F.coalesce("part", "node").alias("part")))
     apart = placed.groupBy("bucket").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.min("node").alias("centre")).filter("low < high")
-    unsettled = placed.join(apart, "bucket").filter("node <> centre").select("bucket", "node", "part")
+        F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    unsettled = placed.join(apart, "bucket").select("bucket", "node", "part")
     told = traits.select(F.col("node").alias("member"), F.struct(traits.columns).alias("trait"))
     unsettled = unsettled.join(told, unsettled["node"] == told["member"]).select("bucket", "part", "trait").checkpoint()
     one, other = unsettled.toDF("bucket", "part_a", "x"), unsettled.toDF("bucket", "part_b", "y")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gagetrail.llm import (
     decontaminate, fingerprints, html_text, license_scan, line_dedup, mixing, ngram_join, quality_rules, substring_dedup, token_files,
 )
-from gagetrail.llm.components import connected_components
+from gagetrail.llm.components import connected_components, linked_groups
 from gagetrail.llm.neighbours import with_next_text
 
 SCHEMA = "doc_id long, text string, source string, slice string, words string, score double, component_id string"
@@ -103,6 +103,38 @@ def test_near_duplicate_groups(docs, nothing, rows):
         ngram_join.near_duplicate_groups(docs, threshold=0.5)
 
 
+def test_groups_of_shared_buckets_lose_no_link(spark):
+    rng = random.Random(11)
+    nodes = range(60)
+    links = {tuple(sorted(rng.sample(nodes, 2))) for _ in range(35)}
+    buckets = [{*link, *rng.sample(nodes, rng.choice([0, 1, 12]))} for link in links]  # every link has a bucket, most buckets have strangers
+    known = spark.createDataFrame(sorted(links), "a long, b long")
+
+    def verified(pairs):
+        inside = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        return inside.join(known, ["a", "b"], "left_semi")
+
+    rows = spark.createDataFrame([(i, n) for i, b in enumerate(buckets) for n in b], "bucket long, node long")
+    got = linked_groups(rows, verified, rows.select("node").distinct(), lambda x, y: F.lit(True)).collect()
+    expected = components(nodes, lambda a, b: (a, b) in links or (b, a) in links)
+    linked = {n for link in links for n in link}
+    assert {r["node"]: r["component"] for r in got} == {n: expected[n] for n in linked}
+
+
+def test_group_of_differently_edited_copies(spark):
+    rng = random.Random(4)
+    original = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(70):  # made-up copies, from almost the same to hardly alike
+        changed = set(rng.sample(range(60), rng.choice([1, 1, 2, 3, 5])))
+        texts.append([f"x{i}-{k}" if k in changed else w for k, w in enumerate(original)])
+    sets = [{tuple(t[k:k + 5]) for k in range(56)} for t in texts]
+    expected = components(range(70), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = ngram_join.near_duplicate_groups(docs).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == expected
+
+
 @pytest.mark.parametrize("sizes", [range(1, 30), range(90, 110)])
 def test_similar_sets_share_an_index_entry(sizes):
     rng = np.random.default_rng(5)
