@@ -336,12 +336,17 @@ def append_calibrations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings one load stores, keyed by sheet position, checkpoint and number."""
+    """The readings one load stores, merged into the reading table by event, checkpoint and number."""
     # Materialised once, so the unpivot's nine output rows per sheet row do not each re-run the rules.
     batch = _import_batch(spark, folder).select(
         "_file", "_row", *READING_COLUMNS, _clean().alias("_ok")).checkpoint()
-    long = reshape.unpivot_readings(batch, ["_file", "_row", "_ok"])
-    return long.filter("_ok").select(
+    long = reshape.unpivot_readings(batch, ["_file", "_row", "_ok"]).filter("_ok")
+    store = new_store(spark, folder, "upsert_measurements")
+    path = store.version_path("calibration_measurements", DEFAULT_LOAD_ID)
+    store.write(merge.upsert_readings(
+        store.read("calibration_measurements"), sheet_import.keyed_readings(long, DEFAULT_LOAD_ID)), path)
+    store.publish({"calibration_measurements": TableState(base=[path])})
+    return long.select(
         "_file", "_row", "checkpoint", F.col("reading_number").cast("int").alias("reading_number"), "value")
 
 
@@ -465,8 +470,13 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_header_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Dry run of the header upload: every record as JSON with explicit nulls."""
-    return _records(spark, folder).select("_file", "_row", F.col("_preview").alias("json"))
+    """Dry run of the header upload: every record as JSON with explicit nulls.
+
+    The number of records per sheet goes to a report folder; no table is written.
+    """
+    records = _records(spark, folder)
+    records.groupBy("_file").agg(F.count("*").alias("records")).write.parquet(work_dir(spark, "preview_counts"))
+    return records.select("_file", "_row", F.col("_preview").alias("json"))
 
 
 def validate_header_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -547,7 +557,9 @@ def write_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
         _t(spark, folder, "gage_registry"), _t(spark, folder, "calibration_events"),
         _t(spark, folder, "calibration_readings"))
     target = work_dir(spark, "summary_by_year")
-    return exports.replace_partitioned(spark, summary.summary_by_year(rows), target, ["year"])
+    # Each task gets neighbouring dates, so it writes files for few years; the serial splits a busy date.
+    ranged = summary.summary_by_year(rows).repartitionByRange("year", "date_calibrated", "serial_number")
+    return exports.replace_partitioned(spark, ranged, target, ["year"])
 
 
 def master_gage_usage(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,15 +38,21 @@ def events_with_readings(events: DataFrame, readings: DataFrame) -> DataFrame:
 def summary_rows(gages: DataFrame, events: DataFrame, readings: DataFrame,
                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Summary rows without ordering: one per event whose gage exists."""
+    return identified_rows(gages, events, readings, rows_per_task).select(*SUMMARY_COLUMNS)
+
+
+def identified_rows(gages: DataFrame, events: DataFrame, readings: DataFrame, rows_per_task: int) -> DataFrame:
+    """Summary rows that still carry the ``id`` of their event."""
     ev = events_with_readings(events.select("id", "gage_id", *EVENT_FIELDS), readings)
     g = gages.select("id", "serial_number", *GAGE_ATTRIBUTES)
-    return join_gage_events(g, ev, rows_per_task).select(*SUMMARY_COLUMNS)
+    return join_gage_events(g, ev, rows_per_task)
 
 
 def calibration_summary(gages: DataFrame, events: DataFrame, readings: DataFrame,
                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """The summary, newest calibration first."""
-    return summary_rows(gages, events, readings, rows_per_task).orderBy(F.col("date_calibrated").desc())
+    """The summary, newest calibration first; events of one date by id, so that a busy date can be split over tasks."""
+    rows = identified_rows(gages, events, readings, rows_per_task)
+    return rows.orderBy(F.col("date_calibrated").desc(), "id").select(*SUMMARY_COLUMNS)
 
 
 def latest_summary_per_gage(gages: DataFrame, events: DataFrame, readings: DataFrame

@@ -39,6 +39,7 @@ SCAN_SCHEMA = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("kinds", T.ArrayType(T.StringType())),
     T.StructField("_missing_sheet", T.BooleanType()),
+    T.StructField("_problem", T.StringType()),
 ])
 
 
@@ -146,11 +147,16 @@ def _decoder(sheet: str | None, fallback_active: bool):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                name, missing, rows = decode_workbook(bytes(content), sheet, fallback_active)
+                try:
+                    name, missing, rows = decode_workbook(bytes(content), sheet, fallback_active)
+                except Exception as e:  # a damaged file is reported, whatever is wrong with it
+                    yield pd.DataFrame([(path, None, None, None, None, False, f"{type(e).__name__}: {e}")],
+                                       columns=SCAN_SCHEMA.fieldNames())
+                    continue
                 if missing and not rows:
-                    rows_out = [(path, name, None, None, None, True)]
+                    rows_out = [(path, name, None, None, None, True, None)]
                 else:
-                    rows_out = [(path, name, i + 1, cells, kinds, missing)
+                    rows_out = [(path, name, i + 1, cells, kinds, missing, None)
                                 for i, (cells, kinds) in enumerate(rows)]
                 if rows_out:
                     yield pd.DataFrame(rows_out, columns=SCAN_SCHEMA.fieldNames())
@@ -165,7 +171,9 @@ def scan_workbooks(spark: SparkSession, root: str, sheet: str | None = "MAIN_INP
     any letter case.
 
     Files lacking ``sheet`` give one row with ``_missing_sheet`` set (and no
-    cells) unless ``fallback_active`` reads their active sheet instead.
+    cells) unless ``fallback_active`` reads their active sheet instead. Files that
+    cannot be read give one row that names the ``_problem``. The lock files that
+    spreadsheet programs leave beside an open workbook (``~$`` names) are skipped.
     """
     from gagetrail.session import ship_package
 
@@ -173,14 +181,20 @@ def scan_workbooks(spark: SparkSession, root: str, sheet: str | None = "MAIN_INP
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true").load(root)
+        .filter(~F.substring_index("path", "/", -1).startswith("~$"))
         .select("path", "content")
     )
     return files.mapInPandas(_decoder(sheet, fallback_active), SCAN_SCHEMA)
 
 
 def sheet_rows(scanned: DataFrame) -> DataFrame:
-    """The decoded sheet rows, without the missing-sheet markers."""
-    return scanned.filter(F.col("_row").isNotNull()).drop("_missing_sheet")
+    """The decoded sheet rows, without the markers of missing sheets and damaged files."""
+    return scanned.filter(F.col("_row").isNotNull()).drop("_missing_sheet", "_problem")
+
+
+def unreadable_files(scanned: DataFrame) -> DataFrame:
+    """Files that could not be read, with what was wrong."""
+    return scanned.filter(F.col("_problem").isNotNull()).select("_file", "_problem")
 
 
 def missing_sheets(scanned: DataFrame) -> DataFrame:

@@ -73,7 +73,12 @@ def test_scan_many_workbooks_in_parallel(spark):
               {"MAIN_INPUT": f'<row r="1"><c r="A1" t="inlineStr"><is><t>h</t></is></c></row>'
                              f'<row r="2"><c r="A2"><v>{i}</v></c></row>'})
     build(os.path.join(root, "no_main.xlsx"), {"Sheet1": ""})
+    for name in ("~$calibration_template_v2.xlsx", "damaged.xlsx"):  # made-up content that is no workbook
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(b"not a workbook")
     scanned = xlsx.scan_workbooks(spark, root)
+    problems = xlsx.unreadable_files(scanned).collect()
+    assert [os.path.basename(r["_file"]) for r in problems] == ["damaged.xlsx"] and "BadZipFile" in problems[0]["_problem"]
     rows = xlsx.sheet_rows(scanned)
     assert rows.count() == 10
     assert sorted(r["cells"][0] for r in rows.filter("_row = 2").collect()) == ["0", "1", "2", "3", "4"]
