@@ -19,6 +19,8 @@ Stored tables read here:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ from gagetrail.operators import merge
 from gagetrail.operators.joins import salted_join
 from gagetrail.operators.keys import event_key, gage_key
 from gagetrail.operators.aggregates import load_counts
-from gagetrail.plans import audit, exports, folder_import, header_import, histories, sheet_batch, sheet_import, summary, sync
+from gagetrail.plans import (
+    audit, corrections, exports, folder_import, header_import, histories, reviews, sheet_batch, sheet_import, summary, sync,
+)
 from gagetrail.sources import workbooks
 from gagetrail.plans.store import CalibrationStore, TableState
 from gagetrail.schemas import GAGE_ATTRIBUTES, LAYOUT, READING_COLUMNS
@@ -565,3 +569,56 @@ def write_summary_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def master_gage_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per master gage: events calibrated with it, distinct gages, first and last date."""
     return audit.master_gage_usage(_t(spark, folder, "calibration_events"))
+
+
+# -- reviews and corrections ---------------------------------------------------
+
+def _history(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [_t(spark, folder, name) for name in ("gage_registry", "calibration_events", "calibration_readings")]
+
+
+def calibrations_due(spark: SparkSession, folder: str) -> DataFrame:
+    """Gages that need calibration on 1 January 2026, with an interval of 12 months."""
+    gages, events, _ = _history(spark, folder)
+    return reviews.calibrations_due(gages, events, dt.date(2026, 1, 1))
+
+
+def readings_out_of_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibration events with readings beyond the deviation limits."""
+    return reviews.readings_out_of_range(*_history(spark, folder))
+
+
+def reading_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each gage's deviations change at each checkpoint."""
+    return reviews.reading_drift(*_history(spark, folder))
+
+
+def trial_repeatability(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each operator's repeated trials agree, per nominal size."""
+    return reviews.trial_repeatability(_t(spark, folder, "trial_records"))
+
+
+def split_serials(spark: SparkSession, folder: str) -> DataFrame:
+    """Serials that differ only in letter case over sheets, entries and tables."""
+    sheet = filters.distinct_rows(_t(spark, folder, "calibration_rows").select("_file", "_row", "serial_number"))
+    return reviews.split_serials(_t(spark, folder, "gage_registry"), sheet, _t(spark, folder, "history_payloads"),
+                                 _t(spark, folder, "current_gages"))
+
+
+def gage_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each gage's attributes over the accepted sheet rows."""
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    return reviews.gage_attribute_history(accepted)
+
+
+def correct_stored_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading table after merging re-sent sheet rows, written and read back."""
+    accepted, _ = quality.quarantine(_import_batch(spark, folder))
+    target = work_dir(spark, "corrected_readings")
+    corrections.correct_stored_readings(*_history(spark, folder), accepted).write.parquet(target)
+    return spark.read.parquet(target).select("calibration_id", "checkpoint", "reading_number", "value", "change")
+
+
+def export_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored gages as nested payloads in JSON files, read back."""
+    return corrections.export_histories(spark, *_history(spark, folder), work_dir(spark, "exported_histories"))
