@@ -23,12 +23,14 @@ from gagetrail.llm.shuffle import staged
 
 #: Words are counted by the first 16 bits of their hash; bounds the table of ranks.
 SLOTS = 1 << 16
+#: What separates words.
+SPACE = " \t\n\x0b\f\r"
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, line) of every line with a word, in lower case without outer white space."""
     lines = docs.filter("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line"))
-    return lines.select("doc_id", "line_no", F.regexp_replace("line", r"^\s+|\s+$", "").alias("line")).filter("line <> ''")
+    return lines.select("doc_id", "line_no", F.btrim("line", F.lit(SPACE)).alias("line")).filter("line <> ''")
 
 
 def words(line: Column) -> Column:
@@ -39,9 +41,9 @@ def slot(hash: Column) -> Column:
     return F.shiftrightunsigned(hash, 48).cast("int")
 
 
-def rarity(lines: DataFrame) -> Column:
+def rarity(texts: DataFrame) -> Column:
     """Rank of each slot by how many words of the corpus fall into it, as a constant array."""
-    hashes = lines.select(F.explode(words(F.col("line"))).alias("word")).select(slot(F.xxhash64("word")).alias("slot"))
+    hashes = texts.select(F.explode(words(F.lower("text"))).alias("word")).select(slot(F.xxhash64("word")).alias("slot"))
     counts = dict(hashes.groupBy("slot").count().collect())  # at most SLOTS rows
     ranks = [0] * SLOTS
     for rank, s in enumerate(sorted(range(SLOTS), key=lambda s: (counts.get(s, 0), s))):
@@ -49,39 +51,44 @@ def rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
-def word_set(line: Column, ranks: Column) -> Column:
-    """Distinct words as 63-bit numbers, rarest first: the rank of the word's slot, then the rest of its hash."""
-    hashes = F.transform(words(line), lambda w: F.xxhash64(w))
-    return F.sort_array(F.array_distinct(F.transform(hashes, lambda h: F.shiftleft(F.get(ranks, slot(h)), 47).bitwiseOR(
-        h.bitwiseAND(F.lit((1 << 47) - 1))))))
+def word_set(line: Column) -> Column:
+    """Hashes of the distinct words of a line."""
+    return F.array_distinct(F.transform(words(line), lambda w: F.xxhash64(w)))
+
+
+def rarest_first(word_hashes: Column, ranks: Column) -> Column:
+    """Word hashes ordered by the rank of their slot, which takes the place of the hash's first 16 bits."""
+    return F.sort_array(F.transform(word_hashes, lambda h: F.shiftleft(F.get(ranks, slot(h)), 47).bitwiseOR(
+        h.bitwiseAND(F.lit((1 << 47) - 1)))))
 
 
 def plausible(rows: DataFrame, threshold: float) -> DataFrame:
-    """(later, earlier) of the pairs that share enough of their rarest words.
+    """The (x, y) pairs that share enough of their rarest words.
 
     ``rows`` has one row per shared word of a pair. All other common words of two
     lines lie beyond the looked-up part of one of them.
     """
-    beyond = F.ceil(F.greatest("later_size", "earlier_size") * threshold - 1e-9) - 1
-    needed = (F.col("later_size") + F.col("earlier_size")) * (threshold / (1 + threshold)) - 1e-9
-    return (rows.groupBy("later", "earlier", "later_size", "earlier_size").agg(F.count("*").alias("shared"))
-            .filter(F.col("shared") + beyond >= needed).select("later", "earlier"))
+    beyond = F.ceil(F.greatest("x_size", "y_size") * threshold - 1e-9) - 1
+    needed = (F.col("x_size") + F.col("y_size")) * (threshold / (1 + threshold)) - 1e-9
+    return (rows.groupBy("x", "y", "x_size", "y_size").agg(F.count("*").alias("shared"))
+            .filter(F.col("shared") + beyond >= needed).select("x", "y"))
 
 
-def matching(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, ranks: Column, threshold: float) -> DataFrame:
-    """The ``later`` lines of (later, earlier) pairs whose whole word sets reach the threshold."""
+def matching(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:
+    """The ``later`` line of each (x, y) pair whose whole word sets reach the threshold."""
     pairs = pairs.checkpoint()
     if pairs.isEmpty():
-        return pairs.select("later")
-    wanted = pairs.select(F.col("later").alias("wanted")).union(pairs.select("earlier")).distinct()
-    places = firsts.join(wanted, firsts["line_key"] == wanted["wanted"]).select("wanted", "first.*").toDF("wanted", "in_doc", "at_line")
-    sets = staged(lines.join(places, (lines["doc_id"] == places["in_doc"]) & (lines["line_no"] == places["at_line"])
-                             & (lines["line_key"] == places["wanted"]))
-                  .select("wanted", word_set(F.col("line"), ranks).alias("words")), "line-sets")
-    common = F.size(F.array_intersect("later_set", "earlier_set"))
-    return (pairs.join(sets.toDF("later", "later_set"), "later").join(sets.toDF("earlier", "earlier_set"), "earlier")
-            .filter(common >= threshold * (F.size("later_set") + F.size("earlier_set") - common) - 1e-9)
-            .select("later").distinct())
+        return pairs.select(F.col("x").alias("later"))
+    wanted = pairs.select(F.col("x").alias("line_key")).union(pairs.select("y")).distinct()
+    # Written first: with its size known, a small list of places is sent to the texts, not the texts to it.
+    places = staged(firsts.join(wanted, "line_key").select("line_key", "doc_id", "line_no"), "line-wanted")
+    lines = text_lines(texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sets = staged(lines.withColumn("line_key", F.xxhash64("line")).join(places, ["doc_id", "line_no", "line_key"])
+                  .select("line_key", F.struct("doc_id", "line_no").alias("at"), word_set(F.col("line")).alias("words")), "line-sets")
+    common = F.size(F.array_intersect("x_words", "y_words"))
+    return (pairs.join(sets.toDF("x", "x_at", "x_words"), "x").join(sets.toDF("y", "y_at", "y_words"), "y")
+            .filter(common >= threshold * (F.size("x_words") + F.size("y_words") - common) - 1e-9)
+            .select(F.when(F.col("x_at") > F.col("y_at"), F.col("x")).otherwise(F.col("y")).alias("later")).distinct())
 
 
 def repeated_line_numbers(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -94,35 +101,40 @@ def repeated_line_numbers(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     fall together.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    lines = text_lines(texts).withColumn("line_key", F.xxhash64("line"))
-    ranks = rarity(lines)
-    places = staged(lines.select("doc_id", "line_no", "line_key"), "line-places")
-    firsts = staged(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first")), "line-firsts")
-
-    sets = lines.select("line_key", word_set(F.col("line"), ranks).alias("words"))
     size = F.size("words")
     prefix = (size - F.ceil(size * threshold - 1e-9) + 1).cast("int")
-    listed = (sets.select("line_key", size.alias("size"), F.explode(F.slice("words", F.lit(1), prefix)).alias("word"))
-              .distinct())
+    # The first words are kept as 32-bit hashes: a false match only adds a pair to verify.
+    short = F.transform(F.slice(rarest_first(F.col("words"), rarity(texts)), F.lit(1), prefix), lambda w: F.hash(w))
+    places = staged(text_lines(texts).select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), word_set(F.col("line")).alias("words"))
+                    .select("doc_id", "line_no", "line_key", size.alias("size"), short.alias("rare")), "line-places")
+    firsts = staged(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no", "size", "rare")).alias("first"))
+                    .select("line_key", "first.*"), "line-firsts")
+
+    # Each list's earliest document stands for it in a first look; the second finds the pairs that this one misses.
     whole_list = Window.partitionBy("word")
-    shared = (listed.withColumn("low", F.min("line_key").over(whole_list)).withColumn("high", F.max("line_key").over(whole_list))
-              .filter("low < high").select("word", "line_key", "size"))
-    lists = staged(shared.join(firsts, "line_key"), "line-lists")
-
-    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """One row per shared word of every pair of lines in order and of fitting sizes."""
-        a = later.select("word", F.col("first").alias("later_first"), F.col("line_key").alias("later"), F.col("size").alias("later_size"))
-        b = earlier.select("word", F.col("first").alias("earlier_first"), F.col("line_key").alias("earlier"), F.col("size").alias("earlier_size"))
-        return a.join(b, "word").filter((F.col("later_first") > F.col("earlier_first")) & (
-            F.least("later_size", "earlier_size") >= threshold * F.greatest("later_size", "earlier_size") - 1e-9))
-
-    # Pairs that this first look misses are found by the second.
-    earliest = lists.groupBy("word").agg(F.min(F.struct("first", "line_key", "size")).alias("e")).select("word", "e.*")
-    found = matching(plausible(pairs(lists, earliest), threshold), lines, firsts, ranks, threshold).checkpoint()
+    entry = F.struct("doc_id", "line_key", "size")
+    lists = staged(
+        firsts.select(F.explode("rare").alias("word"), "doc_id", "line_key", "size")
+        .withColumn("centre", F.min(entry).over(whole_list)).withColumn("last", F.max("line_key").over(whole_list))
+        .withColumn("least", F.min("line_key").over(whole_list)).filter("least < last")
+        .select("word", "doc_id", "line_key", "size", "centre"), "line-lists")
+
+    def fitting(rows: DataFrame) -> DataFrame:
+        return rows.filter((F.col("x") != F.col("y")) & (
+            F.least("x_size", "y_size") >= threshold * F.greatest("x_size", "y_size") - 1e-9))
+
+    near_centre = fitting(lists.select(F.col("line_key").alias("x"), F.col("size").alias("x_size"),
+                                       F.col("centre.line_key").alias("y"), F.col("centre.size").alias("y_size")))
+    found = matching(plausible(near_centre, threshold), texts, firsts, threshold).checkpoint()
+    side = lambda rows, name: rows.select("word", F.col("doc_id").alias(f"{name}_doc"), F.col("line_key").alias(name), F.col("size").alias(f"{name}_size"))
     rest = lists.join(found, lists["line_key"] == found["later"], "left_anti")
-    found = found.union(matching(plausible(pairs(rest, lists), threshold), lines, firsts, ranks, threshold))
+    # Lines of one document are paired in one direction; which is the later one is settled when they match.
+    both = side(rest, "x").join(side(lists, "y"), "word").filter("x_doc >= y_doc")
+    found = found.union(matching(plausible(fitting(both), threshold), texts, firsts, threshold)).distinct()
 
-    judged = (places.join(firsts, "line_key").join(found.withColumn("matched", F.lit(True)), F.col("line_key") == F.col("later"), "left")
+    starts = firsts.select("line_key", F.struct("doc_id", "line_no").alias("first"))
+    judged = (places.select("doc_id", "line_no", "line_key").join(starts, "line_key")
+              .join(found.withColumn("matched", F.lit(True)), F.col("line_key") == F.col("later"), "left")
               .withColumn("gone", F.col("matched").isNotNull() | (F.struct("doc_id", "line_no") > F.col("first"))))
     per_doc = judged.groupBy("doc_id").agg(
         F.count("*").alias("n_lines"), F.array_sort(F.collect_set(F.when(F.col("gone"), F.col("line_no")))).alias("removed"))
