@@ -3,8 +3,8 @@
 An exact set-similarity join of lines on their words. Each line's distinct words
 are ordered from rare to common. Two lines whose Jaccard similarity reaches the
 threshold must share a word among their first few in that order, so only those
-are looked up. The lines' lengths, and how many of their first words they share,
-rule most pairs out; the rest are verified on their whole word sets.
+are looked up. The lines' lengths, a 64-bit summary of their words, and how many
+of their first words they share, rule most pairs out; the rest are verified on their whole word sets.
 
 A line goes if an earlier line (by document id, then line number) matches it.
 Lines of one lookup list are first compared with its earliest line; only those
@@ -42,12 +42,13 @@ def slot(hash: Column) -> Column:
 
 
 def rarity(texts: DataFrame) -> Column:
-    """Rank of each slot by how many words of the corpus fall into it, as a constant array."""
+    """What turns the first 16 bits of a hash into its slot's rank by how many words of the corpus it has, as a constant array."""
     hashes = texts.select(F.explode(words(F.lower("text"))).alias("word")).select(slot(F.xxhash64("word")).alias("slot"))
     counts = dict(hashes.groupBy("slot").count().collect())  # at most SLOTS rows
     ranks = [0] * SLOTS
     for rank, s in enumerate(sorted(range(SLOTS), key=lambda s: (counts.get(s, 0), s))):
-        ranks[s] = rank
+        change = s ^ rank ^ (SLOTS >> 1)  # the highest bit is the sign: rank 0 becomes the least number
+        ranks[s] = (change - SLOTS if change >= SLOTS >> 1 else change) << 48
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
 
 
@@ -57,9 +58,17 @@ def word_set(line: Column) -> Column:
 
 
 def rarest_first(word_hashes: Column, ranks: Column) -> Column:
-    """Word hashes ordered by the rank of their slot, which takes the place of the hash's first 16 bits."""
-    return F.sort_array(F.transform(word_hashes, lambda h: F.shiftleft(F.get(ranks, slot(h)), 47).bitwiseOR(
-        h.bitwiseAND(F.lit((1 << 47) - 1)))))
+    """Word hashes with the rank of their slot in place of the slot, in ascending order."""
+    return F.sort_array(F.transform(word_hashes, lambda h: h.bitwiseXOR(F.get(ranks, slot(h)))))
+
+
+def parity(word_hashes: Column) -> Column:
+    """One bit for each of 64 classes of words, set if the line has an odd number of them.
+
+    Two lines differ in at least as many words as their parities differ in bits.
+    """
+    flag = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(word_hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flag(h)))
 
 
 def plausible(rows: DataFrame, threshold: float) -> DataFrame:
@@ -106,27 +115,33 @@ def repeated_line_numbers(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # The first words are kept as 32-bit hashes: a false match only adds a pair to verify.
     short = F.transform(F.slice(rarest_first(F.col("words"), rarity(texts)), F.lit(1), prefix), lambda w: F.hash(w))
     places = staged(text_lines(texts).select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), word_set(F.col("line")).alias("words"))
-                    .select("doc_id", "line_no", "line_key", size.alias("size"), short.alias("rare")), "line-places")
-    firsts = staged(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no", "size", "rare")).alias("first"))
+                    .select("doc_id", "line_no", "line_key", size.alias("size"), parity(F.col("words")).alias("parity"),
+                            short.alias("rare")), "line-places")
+    firsts = staged(places.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no", "size", "parity", "rare")).alias("first"))
                     .select("line_key", "first.*"), "line-firsts")
 
     # Each list's earliest document stands for it in a first look; the second finds the pairs that this one misses.
     whole_list = Window.partitionBy("word")
-    entry = F.struct("doc_id", "line_key", "size")
+    entry = F.struct("doc_id", "line_key", "size", "parity")
     lists = staged(
-        firsts.select(F.explode("rare").alias("word"), "doc_id", "line_key", "size")
+        firsts.select(F.explode("rare").alias("word"), "doc_id", "line_key", "size", "parity")
         .withColumn("centre", F.min(entry).over(whole_list)).withColumn("last", F.max("line_key").over(whole_list))
         .withColumn("least", F.min("line_key").over(whole_list)).filter("least < last")
-        .select("word", "doc_id", "line_key", "size", "centre"), "line-lists")
+        .select("word", "doc_id", "line_key", "size", "parity", "centre"), "line-lists")
 
     def fitting(rows: DataFrame) -> DataFrame:
-        return rows.filter((F.col("x") != F.col("y")) & (
-            F.least("x_size", "y_size") >= threshold * F.greatest("x_size", "y_size") - 1e-9))
-
-    near_centre = fitting(lists.select(F.col("line_key").alias("x"), F.col("size").alias("x_size"),
-                                       F.col("centre.line_key").alias("y"), F.col("centre.size").alias("y_size")))
+        """Pairs whose sizes, and the differences that their parities show, allow the threshold."""
+        differences = F.bit_count(F.col("x_parity").bitwiseXOR(F.col("y_parity")))
+        return rows.filter((F.col("x") != F.col("y"))
+                           & (F.least("x_size", "y_size") >= threshold * F.greatest("x_size", "y_size") - 1e-9)
+                           & (differences <= (1 - threshold) / (1 + threshold) * (F.col("x_size") + F.col("y_size")) + 1e-9))
+
+    near_centre = fitting(lists.select(F.col("line_key").alias("x"), F.col("size").alias("x_size"), F.col("parity").alias("x_parity"),
+                                       F.col("centre.line_key").alias("y"), F.col("centre.size").alias("y_size"),
+                                       F.col("centre.parity").alias("y_parity")))
     found = matching(plausible(near_centre, threshold), texts, firsts, threshold).checkpoint()
-    side = lambda rows, name: rows.select("word", F.col("doc_id").alias(f"{name}_doc"), F.col("line_key").alias(name), F.col("size").alias(f"{name}_size"))
+    side = lambda rows, name: rows.select("word", F.col("doc_id").alias(f"{name}_doc"), F.col("line_key").alias(name),
+                                          F.col("size").alias(f"{name}_size"), F.col("parity").alias(f"{name}_parity"))
     rest = lists.join(found, lists["line_key"] == found["later"], "left_anti")
     # Lines of one document are paired in one direction; which is the later one is settled when they match.
     both = side(rest, "x").join(side(lists, "y"), "word").filter("x_doc >= y_doc")
