@@ -1,7 +1,8 @@
 """The main text of web pages, by scoring the containers of their paragraphs.
 
 Each page becomes a small tree. Navigation, adverts, forms and other furniture
-are left out by element, role or class name. Every remaining paragraph passes
+are left out by element, or by a whole class, id or role name; what wraps an
+article or most of the page's text is kept whatever its name. Every remaining paragraph passes
 points for its length and commas to its container, half to the next one up, and
 so on; a container's points are discounted by the share of its text that is
 links. The best container is kept whole, with those of its siblings that read
@@ -25,44 +26,61 @@ from gagetrail.session import ship_package
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 #: Elements that never close.
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that do not end a block of text.
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th blockquote pre figcaption".split())
-#: Elements and class, id or role words of page furniture.
-FURNITURE = set("head nav footer aside form button select dialog menu object".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+ARTICLES = {"article", "main"}
+#: Elements of page furniture.
+FURNITURE = set("head title nav footer aside form button select dialog menu object".split())
+#: Whole class, id and role names of page furniture.
 FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer form gdpr header hidden masthead menu menubar modal nav navbar navigation "
-    "newsletter notice notification pagination popup promo related replies search share sharing sidebar skip social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "ad ads advert advertisement advertising ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle breadcrumb breadcrumbs "
+    "comments comments-area comments-section comment-list comment-section complementary contentinfo cookie cookies cookie-banner "
+    "cookie-bar cookie-consent cookie-message cookie-notice cookie-popup disqus disqus_thread footer page-footer site-footer gdpr "
+    "gdpr-banner modal nav navbar navigation main-nav main-navigation nav-menu post-navigation site-nav site-navigation newsletter "
+    "newsletter-signup pagination popup promo related related-articles related-posts replies share share-buttons sharing sidebar "
+    "skip skip-link skip-to-content social social-links social-media social-share sponsor sponsored subscribe toolbar widget-area".split())
+#: Names that mean furniture around an article, but within one a title, a remark, a code comment or the like.
+OUTER_NAMES = set(
+    "alert banner comment consent form header page-header site-header masthead menu menubar main-menu notice notification search "
+    "search-form widget".split())
 
 
 @dataclass
 class Node:
     tag: str
     parent: Node | None
-    skip: bool
+    inside: bool = False  # an article or main element
+    furniture: bool = False
+    skip: bool = False
     parts: list = field(default_factory=list)  # texts and child nodes, in page order
     points: float = 0.0
     length: int = 0
     linked: int = 0
+    plain: int = 0  # characters outside links and furniture elements
+    articles: int = 0  # article and main elements below, those within another not counted
 
 
 def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in FURNITURE or tag == "header" and not inside_article:
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("html", "body") or tag in ARTICLES or tag in HEADINGS or not attributes:
         return False
-    words = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return any(w in FURNITURE_NAMES for w in re.split(r"[^a-z]+", words))
+    found = {m[0].lower(): "".join(m[1:]).lower().split() for m in ATTRIBUTE.findall(attributes)}
+    names = {*found.get("class", ()), *found.get("role", ())}
+    # Ids of sections and paragraphs, and all within an article, are link targets named after the text.
+    if tag in ("div", "ul", "ol", "table") and not inside_article and "section" not in names:
+        names.update(found.get("id", ()))
+    return not names.isdisjoint(FURNITURE_NAMES) or not inside_article and not names.isdisjoint(OUTER_NAMES)
 
 
 def parse(html: str) -> Node:
     """The page's tree. A new paragraph ends an open one; a closing tag without its opening tag is ignored."""
-    root = node = Node("html", None, False)
+    root = node = Node("html", None)
     at = 0
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -86,17 +104,49 @@ def parse(html: str) -> Node:
                 up = up.parent
             if up.tag == "p" or up.tag == tag == "li":
                 node = up.parent
-        article = node
-        while article is not None and article.tag not in ("article", "main"):
-            article = article.parent
-        child = Node(tag, node, node.skip or is_furniture(tag, token[4], article is not None))
+        if tag == "body":  # ends an unclosed head
+            up = node
+            while up is not None and up.tag != "head":
+                up = up.parent
+            node = up.parent if up else node
+        inside = node.inside or node.tag in ARTICLES
+        child = Node(tag, node, inside, is_furniture(tag, token[4], inside))
         node.parts.append(child)
         node = child
     if at < len(html):
         node.parts.append(unescape(html[at:]))
+    leave_out_furniture(root)
     return root
 
 
+def leave_out_furniture(root: Node) -> None:
+    """Mark what is furniture, with all in it, to be skipped.
+
+    An element named like furniture, or a form, stays if it is a wrapper: if it
+    holds an article, or most of the page's text and no article lies elsewhere.
+    Articles within an article are its comments or teasers and do not count.
+    Other furniture elements stay only if all articles of the page are in them,
+    as after a forgotten end tag.
+    """
+    order, work = [], [(root, False)]
+    while work:
+        node, aside = work.pop()
+        aside = aside or node.tag == "a" or node.furniture and node.tag in FURNITURE and node.tag != "form"
+        order.append(node)
+        node.plain = 0 if aside else len("".join(x for x in node.parts if isinstance(x, str)).strip())
+        work += [(x, aside) for x in node.parts if isinstance(x, Node)]
+    for node in reversed(order):  # children before parents
+        if node.parent:
+            node.parent.plain += node.plain
+            node.parent.articles += 1 if node.tag in ARTICLES else node.articles
+    for node in order:
+        if node.furniture and (node.tag == "form" or node.tag not in FURNITURE and node.tag != "header"):
+            wraps = node.articles and not node.inside or (node.inside or not root.articles) and node.plain * 2 > root.plain
+        else:
+            wraps = node.articles and not node.inside and node.articles == root.articles
+        node.skip = node.parent is not None and node.parent.skip or node.furniture and not wraps
+
+
 def blocks(nodes: list[Node]) -> list[str]:
     """The texts of the nodes' blocks in page order, white space made single."""
     found: list[str] = []

@@ -233,6 +233,23 @@ def test_main_text(spark):
     assert found[1:3] == [(2, ""), (3, "")] and found[4] == (4, "") and len(found) == 5
 
 
+ARTICLE = "<p>Some text, long enough, to be read.</p>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f'<div class="overflow-hidden"><article>{ARTICLE}</article></div>', ""),
+    (f'<div class="content has-sidebar"><article>{ARTICLE}</article></div>', ""),
+    (f'<div class="widget"><article>{ARTICLE}</article></div><div class="ad">Buy this, and that, today, or tomorrow, or later.</div>', ""),
+    (f'<form id="form"><div class="sidebar">{ARTICLE}</div></form>', ""),
+    (f'<head><title>T</title><body class="modal">{ARTICLE}', ""),
+    (f'<article>{ARTICLE}<section id="related-work"><h2 id="search">Search</h2><p>More.</p></section></article>', " Search More."),
+    (f'<article>{ARTICLE}<section id="comments"><p>On <code><i class="token comment"># x</i></code></p></section></article>', " On # x"),
+    (f'<article>{ARTICLE}<div class="share">Share</div><div class="x comments"><article>Nice.</article></div></article>', ""),
+])
+def test_names_of_furniture_on_wrappers_and_sections(page, text):
+    assert html_text.main_text(page) == "Some text, long enough, to be read." + text
+
+
 def test_licenses(docs, nothing, rows):
     found = {r["doc_id"]: r for r in license_scan.license_spans(docs).collect()}
     for i, t, _ in rows:
