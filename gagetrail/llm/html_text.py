@@ -5,8 +5,9 @@ are left out by element, or by a whole class, id or role name; what wraps an
 article or most of the page's text is kept whatever its name. Every remaining paragraph passes
 points for its length and commas to its container, half to the next one up, and
 so on; a container's points are discounted by the share of its text that is
-links. The best container is kept whole, with those of its siblings that read
-like text too. Spark spreads the pages; a page is one small, independent piece
+links. The best container is kept whole, and so is all other text of the page
+but lists of links. Where article or main elements hold most of the text, they
+are kept, with the titles, paragraphs and long blocks around them. Spark spreads the pages; a page is one small, independent piece
 of work.
 """
 
@@ -63,6 +64,7 @@ class Node:
     linked: int = 0
     plain: int = 0  # characters outside links and furniture elements
     articles: int = 0  # article and main elements below, those within another not counted
+    holds_blocks: bool = False  # of an inline element
 
 
 def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -99,11 +101,15 @@ def parse(html: str) -> Node:
             node.parts.append(" ")
             continue
         if tag not in INLINE:  # an unclosed paragraph, and what is open inside it, ends here
-            up = node
+            up, inline = node, []
             while up.tag in INLINE and up.parent:
+                inline.append(up)
                 up = up.parent
             if up.tag == "p" or up.tag == tag == "li":
                 node = up.parent
+            else:
+                for x in inline:
+                    x.holds_blocks = True
         if tag == "body":  # ends an unclosed head
             up = node
             while up is not None and up.tag != "head":
@@ -197,22 +203,64 @@ def score(root: Node) -> list[Node]:
     return order
 
 
+def split(node: Node) -> list[Node]:
+    """The blocks in a node, bare text and inline elements between them as paragraphs; none if it has no inner blocks."""
+    found: list[Node] = []
+    run, all_linked = None, node.linked == node.length
+    for part in node.parts:
+        if isinstance(part, Node) and (part.tag not in INLINE or part.holds_blocks):
+            found.append(part)
+            run = None
+            continue
+        if run is None:
+            run = Node("p", node)
+            found.append(run)
+        run.parts.append(part)
+        if isinstance(part, str):
+            run.length += len(part.strip())
+            run.linked += len(part.strip()) * all_linked
+        elif not part.skip:
+            run.length += part.length
+            run.linked += part.linked
+    return found if len(found) > 1 or run is None else []
+
+
+def select(root: Node, centres: list[Node], marked: bool) -> list[Node]:
+    """The centres and the other text of the page, in page order, without furniture and lists of links.
+
+    On a page that has its article ``marked``, blocks outside it need a fifth of
+    its length, unless they are titles, or paragraphs beside it or its wrappers.
+    """
+    whole, around = {id(x) for x in centres}, set()
+    for node in centres:
+        while node.parent is not None:
+            node = node.parent
+            around.add(id(node))
+    least = max(x.length for x in centres) / 5 if marked else 0
+    found, work = [], [(root, True)]
+    while work:
+        node, beside = work.pop()
+        if node.skip or not node.length:
+            continue
+        outside = id(node) not in around
+        reads_like_text = node.linked * 2 <= node.length and beside and (node.length >= least or node.tag in PARAGRAPHS)
+        if id(node) in whole or outside and (node.tag == "h1" or reads_like_text):
+            found.append(node)
+        else:
+            work += [(x, not outside or not marked) for x in reversed(split(node))]
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The article of one page as plain text; empty if the page has none."""
     root = parse(html or "")
     nodes = [n for n in score(root) if n.length and n.tag not in INLINE and n.tag not in PARAGRAPHS]
     if not nodes:
         return ""
-    best = max(nodes, key=lambda n: n.points)
-    article = best
-    while article is not None and article.tag not in ("article", "main"):
-        article = article.parent
-    best = article or best
-    if best.parent is None:
-        return " ".join(blocks([best]))
-    reads_like_text = lambda n: n is best or not n.skip and n.length and n.linked < n.length / 4 and (
-        n.points >= best.points / 5 or n.tag in PARAGRAPHS)
-    return " ".join(blocks([n for n in best.parent.parts if isinstance(n, Node) and reads_like_text(n)]))
+    articles = [n for n in nodes if n.tag in ARTICLES and not n.inside and n.linked * 2 <= n.length]
+    if articles and 2 * sum(n.length - n.linked for n in articles) >= root.length - root.linked:
+        return " ".join(blocks(select(root, articles, True)))
+    return " ".join(blocks(select(root, [*articles, max(nodes, key=lambda n: n.points)], False)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

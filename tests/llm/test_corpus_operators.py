@@ -250,6 +250,22 @@ def test_names_of_furniture_on_wrappers_and_sections(page, text):
     assert html_text.main_text(page) == "Some text, long enough, to be read." + text
 
 
+LONG = "A long paragraph, with commas, and more words, that goes on, and on. " * 12
+LINKS = '<div><a href="/">Home</a> <a href="/b">Products</a></div>'
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div><h1>Title</h1></div><div><p>{LONG}</p></div><div><ul><li>Short</li></ul></div>", f"Title {LONG}Short"),
+    ("".join(f"<div><div><p>{k} {LONG}</p></div></div>" for k in "abc"), f"a {LONG}b {LONG}c {LONG}"),
+    (f"{LINKS}Bare <b>tex</b>t<div><p>{LONG}</p></div><i>and</i> more", f"Bare text {LONG}and more"),
+    (f"<div>{LINKS}{LINKS}<p>Plain.</p></div><div><p>{LONG}</p>{LINKS}</div>", f"Plain. {LONG}Home Products"),
+    (f"<span><div>{LINKS}</div><div>Short</div></span><div><p>{LONG}</p></div>", f"Short {LONG}"),
+    (f"<div><h1>Title</h1><p>Slogan</p></div><div><article>{LONG}</article></div><div><article>Short</article></div>", f"Title {LONG}Short"),
+])
+def test_all_text_outside_the_best_container(page, text):
+    assert html_text.main_text(f"<body>{page}<footer>End</footer></body>") == text.strip()
+
+
 def test_licenses(docs, nothing, rows):
     found = {r["doc_id"]: r for r in license_scan.license_spans(docs).collect()}
     for i, t, _ in rows:
