@@ -25,8 +25,12 @@ from pyspark.sql import functions as F
 from gagetrail.session import ship_package
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)(?=[\s/>])(?:\"[^\"<]*\"|'[^'<]*'|[^>])*+>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+#: End tags of the elements whose content is no text of the page.
+ENDS = {x: re.compile(rf"</{x}(?=[\s/>])[^>]*>", re.I) for x in "script style noscript template svg iframe textarea".split()}
+#: A slash right after an unquoted value belongs to the value.
+SELF_CLOSED = re.compile(r"(?:^<\w+|[\s\"'])/>\Z")
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 #: Elements that never close.
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
@@ -81,13 +85,25 @@ def is_furniture(tag: str, attributes: str, inside_article: bool) -> bool:
 
 
 def parse(html: str) -> Node:
-    """The page's tree. A new paragraph ends an open one; a closing tag without its opening tag is ignored."""
+    """The page's tree. A new paragraph ends an open one; a closing tag without its opening tag is ignored.
+
+    Scripts, drawings and the like are passed over. Without an end tag, code runs
+    to the end of the page, and of the others only the tag is passed over.
+    """
     root = node = Node("html", None)
-    at = 0
-    for token in TOKEN.finditer(html):
+    at, endless = 0, set()
+    while token := TOKEN.search(html, at):
         if token.start() > at:
             node.parts.append(unescape(html[at: token.start()]))
         at = token.end()
+        passed = (token[1] or "").lower()
+        if passed and passed not in endless and not SELF_CLOSED.search(token[0]):
+            if end := ENDS[passed].search(html, at):
+                at = end.end()
+            elif passed in ("script", "style"):
+                at = len(html)
+            else:
+                endless.add(passed)
         tag = (token[3] or "").lower()
         if not tag:
             continue

@@ -266,6 +266,15 @@ def test_all_text_outside_the_best_container(page, text):
     assert html_text.main_text(f"<body>{page}<footer>End</footer></body>") == text.strip()
 
 
+@pytest.mark.parametrize("element", [
+    '<svg width="5" />', "<svg/>", "<svg-icon></svg-icon>", "<script-list></script-list>", '<svg aria-label="a > b"/>', "<iframe src=x>",
+    "<svg width=5/><text>drawn</text></svg>", "<SVG\n><title>drawn</title></svg >", "<style>p > a {}</style>", "<script>x = '<svg>'</script>",
+])
+def test_text_after_elements_without_text(element):
+    assert html_text.main_text(f"<p>One {element}two</p><p>Three</p><svg><text>drawn</text></svg><p>Four") == "One two Three Four"
+    assert html_text.main_text(f"<p>One {element}two<script>cut = off") == "One two"
+
+
 def test_licenses(docs, nothing, rows):
     found = {r["doc_id"]: r for r in license_scan.license_spans(docs).collect()}
     for i, t, _ in rows:
