@@ -28,6 +28,9 @@ BITS = 64
 TERM = r"(?=(\S+(?: \S+){0,2}))\S+"
 #: Two 32-bit counters in one 64-bit sum: bits j and j + 32 of every hash.
 PAIR = (1 << 32) + 1
+#: Radius and blocks for near copies of ordinary documents. Of copies with one word changed, 9 in 10 are within 6 bits,
+#: with 2% of the words changed 4 in 10; unrelated texts are hardly ever within 12.
+COPIES = {"radius": 6, "blocks": 9}
 
 
 def fingerprints(docs: DataFrame, key: list[str]) -> DataFrame:

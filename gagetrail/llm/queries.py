@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gagetrail.llm.decontaminate import contamination
-from gagetrail.llm.fingerprints import fingerprints, likeness, near_fingerprints
+from gagetrail.llm.fingerprints import COPIES, fingerprints, likeness, near_fingerprints
 from gagetrail.llm.html_text import extract_pages
 from gagetrail.llm.license_scan import labels_of, license_spans
 from gagetrail.llm.line_dedup import repeated_line_numbers
@@ -99,7 +99,7 @@ def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
     following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     digests = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     name = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
-    return (digests.join(own, "doc_id").join(changed, "doc_id").join(following, "next_id").join(near_fingerprints(own), "fingerprint")
+    return (digests.join(own, "doc_id").join(changed, "doc_id").join(following, "next_id").join(near_fingerprints(own, **COPIES), "fingerprint")
             .select("doc_id", "n_chars", "edited_sha256", name("fingerprint").alias("fingerprint"),
                     name("edited_fingerprint").alias("edited_fingerprint"),
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),

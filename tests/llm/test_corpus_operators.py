@@ -18,7 +18,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gagetrail.llm import (
-    decontaminate, fingerprints, html_text, license_scan, line_dedup, mixing, ngram_join, quality_rules, substring_dedup, token_files,
+    decontaminate, fingerprints, html_text, license_scan, line_dedup, mixing, ngram_join, quality_rules, queries, substring_dedup,
+    token_files,
 )
 from gagetrail.llm.components import connected_components, linked_groups
 from gagetrail.llm.neighbours import with_next_text
@@ -326,6 +327,22 @@ def test_fingerprints(docs, nothing, rows):
     assert fingerprints.fingerprints(nothing, ["doc_id"]).count() == 0
 
 
+def test_near_copies_share_a_class(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]
+    texts = []
+    for _ in range(60):  # made-up texts, each with a copy in which one word differs
+        words = rng.choices(vocabulary, k=rng.randint(60, 300))
+        texts += [" ".join(words), " ".join([*words[:30], "changed", *words[31:]])]
+    folder = tempfile.mkdtemp(prefix="copies-")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.fingerprint_likeness(spark, folder).collect()}
+    pairs = [(found[i], found[i + 1]) for i in range(0, 120, 2)]
+    bits = [(int(a["fingerprint"], 16) ^ int(b["fingerprint"], 16)).bit_count() for a, b in pairs]
+    assert [a["nearest_class"] == b["nearest_class"] for a, b in pairs] == [n <= 6 for n in bits]
+    assert sum(n <= 6 for n in bits) >= 45 and len({r["nearest_class"] for r in found.values()}) >= 60
+
+
 def test_next_document(docs, nothing, rows):
     order = sorted(i for i, _, _ in rows)
     assert {r["doc_id"]: r["next_id"] for r in with_next_text(docs).collect()} == dict(zip(order, [order[-1], *order]))
