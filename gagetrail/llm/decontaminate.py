@@ -29,6 +29,7 @@ from gagetrail.session import ship_package
 WIDTH = 13
 #: Phrases searched in one pass over the index; bounds what is broadcast.
 BLOCK_PHRASES = 100_000
+#: Besides these, a shard has its number.
 INDEX = "doc_ids binary, doc_starts binary, terms binary, counts binary, positions binary"
 SPANS = "array<struct<first: long, last: long, item_id: string, exact: boolean>>"
 
@@ -53,7 +54,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 ["doc_ids", "doc_starts", "terms", "counts", "positions"])
 
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, INDEX)
+    return texts.mapInArrow(run, INDEX).withColumn("shard", F.monotonically_increasing_id())
 
 
 def phrases(items: DataFrame, width: int) -> DataFrame:
@@ -171,7 +172,7 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = WIDTH, slack:
             label = list(number)
             for batch in batches:
                 for row in range(len(batch)):
-                    shard = Shard({c: batch.column(c)[row].as_buffer() for c in batch.schema.names})
+                    shard = Shard({c: batch.column(c)[row].as_buffer() for c in batch.schema.names if c != "shard"})
                     parts = [(item_of[at[p]], s, s + size - 1, exact) for size, at, words in groups
                              for p, s, exact in [shard.search(words, slack)]]
                     item, start, end, exact = (np.concatenate([x[i] for x in parts]) if parts else np.zeros(0, np.int64) for i in range(4))
@@ -183,14 +184,15 @@ def find_windows(index: DataFrame, items: DataFrame, width: int = WIDTH, slack:
                                   for s, e, i, x in spans(item[own], start[own], end[own], exact[own])]
                     kind = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64()), ("item_id", pa.string()), ("exact", pa.bool_())]))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(shard.doc_ids), pa.array(shard.doc_starts[:-1]), pa.array(np.diff(shard.doc_starts)), pa.array(out, kind)],
-                        ["doc_id", "place", "n_words", "spans"])
+                        [pa.array([batch.column("shard")[row].as_py()] * len(out), pa.int64()), pa.array(np.arange(len(out))),
+                         pa.array(shard.doc_ids), pa.array(np.diff(shard.doc_starts)), pa.array(out, kind)],
+                        ["shard", "place", "doc_id", "n_words", "spans"])
 
-        part = index.mapInArrow(run, f"doc_id long, place long, n_words long, spans {SPANS}")
+        part = index.mapInArrow(run, f"shard long, place long, doc_id long, n_words long, spans {SPANS}")
         found = part if found is None else found.union(part)
     if blocks > 1:
-        found = found.groupBy("doc_id", "place", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return found.drop("place")
+        found = found.groupBy("shard", "place", "doc_id", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return found.drop("shard", "place")
 
 
 def words_covered(spans: Column) -> Column:

@@ -172,6 +172,14 @@ def test_benchmark_text(spark, docs, nothing, rows):
     assert decontaminate.contamination(docs, table.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_rows_with_one_id_stay_apart_in_every_block_of_phrases(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_PHRASES", 1)
+    docs = spark.createDataFrame([(1, "a b c d"), (1, "a b x y"), (1, ""), (1, "")], "doc_id long, text string").repartitionByRange(2, "text")
+    items = spark.createDataFrame([(x, x) for x in ("a b", "c d", "x y", "b x", "q r", "s t")], "item_id string, text string")
+    found = decontaminate.contamination(docs, items, width=2).collect()
+    assert sorted((r["n_words"], r["item_ids"]) for r in found) == [(0, []), (0, []), (4, ["a b", "b x", "x y"]), (4, ["a b", "c d"])]
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "the quick brown fox"), (2, "the quick very brown fox"), (3, "fox far from all that is quick")], "doc_id long, text string")
     item = spark.createDataFrame([("q", "quick brown fox")], "item_id string, text string")
