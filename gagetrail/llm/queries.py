@@ -20,6 +20,7 @@ from gagetrail.llm.line_dedup import repeated_line_numbers
 from gagetrail.llm.mixing import mix_sources
 from gagetrail.llm.neighbours import with_next_text
 from gagetrail.llm.ngram_join import near_duplicate_groups
+from gagetrail.llm.personal_data import KINDS, personal_data
 from gagetrail.llm.quality_rules import fit_rules, text_statistics
 from gagetrail.llm.shuffle import staged
 from gagetrail.llm.substring_dedup import remove_repeated_passages
@@ -129,3 +130,24 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good text, by rules learnt from the labelled ones."""
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: how much stands there plainly, and where all of it is, disguised or not."""
+    found = personal_data(table(spark, folder, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(places(plain), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the one with most periods, and digests of all runs and of the text left."""
+    more = lambda x, y: x["length"] * y["period"] > y["length"] * x["period"]
+    # Runs come by start, then period, so the first of equals stays.
+    best = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.get("runs", F.lit(0)), lambda top, x: F.when(more(x, top), x).otherwise(top))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
