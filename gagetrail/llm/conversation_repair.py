@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gagetrail.llm.shuffle import staged
+from gagetrail.llm.shuffle import slice_count, staged
 from gagetrail.session import ship_package
 
 SPACE = " \t\n\x0b\f\r"
@@ -149,18 +149,25 @@ def batches_of(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 
 
 TURN = pa.struct([("role", pa.string()), ("text_key", pa.int64())])
+EDITS = pa.struct([("before", pa.string()), ("after", pa.string()), ("cost", pa.int64()), ("audit", pa.string())])
 PIECES = pa.schema([("conv_id", pa.int64()), ("piece", pa.int64()), ("initials", pa.string()), ("faults", pa.string()),
-                    ("numbers", pa.list_(pa.int64())), ("turns", pa.list_(TURN))])
+                    ("numbers", pa.list_(pa.int64())), ("ways", pa.list_(EDITS)), ("turns", pa.list_(TURN))])
 REPAIRS = pa.schema([("conv_id", pa.int64()), ("piece", pa.int64()), ("place", pa.string()), ("edits", pa.string()), *[
     (x, pa.int64()) for x in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")], ("audit", pa.string())])
 PIECES_DDL = ("conv_id long, piece long, initials string, faults string, numbers array<long>, "
-              "turns array<struct<role: string, text_key: long>>")
+              "ways array<struct<before: string, after: string, cost: long, audit: string>>, turns array<struct<role: string, text_key: long>>")
 REPAIRS_DDL = ("conv_id long, piece long, place string, edits string, gaps long, blank long, duplicate long, truncated long, "
                "illegal long, cost long, audit string")
 
 
+def marked(initials: str, faults: str) -> str:
+    """Turns as ``cheapest_edits`` reads them."""
+    show = {"t": str.upper, "-": str, "b": lambda _: "-", "d": lambda _: "-"}
+    return "".join(show[f](i if i in "uas" else "x") for i, f in zip(initials, faults))
+
+
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns in order, put together in pieces of one conversation each."""
+    """Turns in order, put together in pieces of one conversation each, with the cheapest edits of each piece."""
 
     def pieces() -> Iterator[dict]:
         number = TaskContext.get().partitionId() << 32
@@ -173,19 +180,18 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     same = (conv_id, t["turn"], t["role"], t["text_key"])
                     faults.append("d" if t["fault"] != "b" and same == last else t["fault"])
                     last = same
-                yield {"conv_id": conv_id, "piece": number, "initials": "".join(t["role"][:1] or " " for t in part), "faults": "".join(faults),
+                initials = "".join(t["role"][:1] or " " for t in part)
+                yield {"conv_id": conv_id, "piece": number, "initials": initials, "faults": "".join(faults),
                        "numbers": [t["turn"] for t in part if t["turn"] is not None],
+                       "ways": [{"before": x, "after": y, "cost": cost, "audit": audit}
+                                for (x, y), (cost, audit) in alignments(marked(initials, "".join(faults))).items()],
                        "turns": [{"role": t["role"], "text_key": t["text_key"]} for t in part]}
 
     yield from batches_of(pieces(), PIECES)
 
 
-def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of whole conversations in order, each with its edits; the first one also has the conversation's figures."""
-
-    def marked(initials: str, faults: str) -> str:
-        show = {"t": str.upper, "-": str, "b": lambda _: "-", "d": lambda _: "-"}
-        return "".join(show[f](i if i in "uas" else "x") for i, f in zip(initials, faults))
+def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edits of each piece that are cheapest for its whole conversation; the first one also has the conversation's figures."""
 
     def repairs() -> Iterator[dict]:
         for conv_id, rows in groupby(rows_of(batches), itemgetter("conv_id")):
@@ -194,7 +200,7 @@ def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             different = 0
             for r in rows:
                 names.append(r["piece"])
-                paths.append({(x, y): (cost, audit, (len(audit),), (x,)) for (x, y), (cost, audit) in alignments(marked(r["initials"], r["faults"])).items()})
+                paths.append({(w["before"], w["after"]): (w["cost"], w["audit"], (len(w["audit"]),), (w["before"],)) for w in r["ways"]})
                 faults += r["faults"]
                 initials.append(r["initials"])
                 if numbers := r["numbers"]:
@@ -264,8 +270,10 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     judged = small.join(first.select(*same, "earliest"), same, "left").select(
         "conv_id", "turn", "role", "text_key", F.when((F.col("fault") != "b") & (number > F.col("earliest")), "d").otherwise(F.col("fault")).alias("fault"))
     order = ["conv_id", F.col("turn").asc_nulls_first(), "role", "text_key"]
-    pieces = staged(judged.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, PIECES_DDL), "conversation-pieces")
-    repairs = staged(pieces.drop("turns").repartition("conv_id").sortWithinPartitions("conv_id", "piece").mapInArrow(align, REPAIRS_DDL),
+    # A fixed number of tasks: the rows are small, but the work on them is not.
+    tasks = slice_count(texts)
+    pieces = staged(judged.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(cut, PIECES_DDL), "conversation-pieces")
+    repairs = staged(pieces.drop("turns").repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "piece").mapInArrow(choose, REPAIRS_DDL),
                      "conversation-repairs")
     figures = repairs.filter("audit IS NOT NULL").drop("piece", "place", "edits")
     left = pieces.select("piece", "turns").join(repairs.select("conv_id", "piece", "place", "edits"), "piece").select(
