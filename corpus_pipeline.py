@@ -21,37 +21,55 @@ from gagetrail.llm.token_files import read_token_files, write_token_files
 from gagetrail.session import work_dir
 
 
-def keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in the one column of ``ids``; all columns stay, whatever their names."""
-    chosen = ids.toDF("_kept_id").distinct()
-    return docs.join(chosen, docs["doc_id"] == chosen["_kept_id"], "left_semi")
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written once with a number for every row, and the name of that column.
+
+    Stages judge rows by this number, so rows without an id, or that share one, are documents of their own.
+    """
+    row = free_name(docs, "_row")
+    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows"), row
+
+
+def by_row(rows: DataFrame, row: str, *columns: str) -> DataFrame:
+    """What an operator needs of the rows, with their number as the id."""
+    return rows.select(F.col(row).alias("doc_id"), *columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept. Null and empty texts are scored like any other; rows without an id go."""
-    scores = score_quality(docs, table(spark, sf_dir, "labels"))
-    return keep(docs, scores.filter("predicted = 1").select("doc_id"))
+    """Documents that the quality rules accept. Null and empty texts are scored like any other."""
+    rows, row = numbered(docs)
+    accepted = score_quality(rows, table(spark, sf_dir, "labels"), ["doc_id", row]).filter("predicted = 1").select(row)
+    return rows.join(accepted, row, "left_semi").drop(row)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; of rows that repeat an id, one."""
-    groups = near_duplicate_groups(docs)
-    return keep(docs, groups.filter("doc_id = component_id").select("doc_id")).dropDuplicates(["doc_id"])
+    """One document of each near-duplicate group. Documents without words are no duplicates of each other."""
+    rows, row = numbered(docs)
+    first = near_duplicate_groups(by_row(rows, row, "text")).filter("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return rows.join(first, row, "left_semi").drop(row)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share too little text with the benchmark to spoil it; rows without an id go."""
-    found = contamination(docs, table(spark, sf_dir, "benchmark"))
-    spoiled = found.filter("contaminated").select(F.col("doc_id").alias("_spoiled_id")).distinct()
-    return docs.filter("doc_id IS NOT NULL").join(spoiled, docs["doc_id"] == spoiled["_spoiled_id"], "left_anti")
+    """Documents that share too little text with the benchmark to spoil it."""
+    rows, row = numbered(docs)
+    found = contamination(by_row(rows, row, "text"), table(spark, sf_dir, "benchmark"))
+    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of their sources takes them: some not at all, some several times."""
-    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.withColumnRenamed("doc_id", "_mixed_id")
-    taken = docs.join(copies, docs["doc_id"] == copies["_mixed_id"])
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    rows, row = numbered(docs)
+    times = free_name(rows, "_times")
+    copies = mix_sources(by_row(rows, row, "source", "text")).filter("copies > 0")
+    copies = copies.select(F.col("doc_id").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(times))
+    return rows.join(copies, row).drop(row, times)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ row per document (or page) with counts and digests of what the operator did.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from gagetrail.llm.mixing import mix_sources
 from gagetrail.llm.neighbours import with_next_text
 from gagetrail.llm.ngram_join import near_duplicate_groups
 from gagetrail.llm.personal_data import KINDS, personal_data
-from gagetrail.llm.quality_rules import fit_rules, text_statistics
+from gagetrail.llm.quality_rules import STATISTICS, fit_rules, text_statistics
 from gagetrail.llm.shuffle import staged
 from gagetrail.llm.substring_dedup import remove_repeated_passages
 from gagetrail.llm.token_files import read_token_files, write_token_files
@@ -118,12 +119,16 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, held_out, score, predicted) of every document, from rules fitted on the labels that are not held out."""
-    statistics = staged(text_statistics(docs), "text-statistics")
+def score_quality(docs: DataFrame, labels: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """(*keys, held_out, score, predicted) of every document, from rules fitted on the labels that are not held out.
+
+    ``keys`` are the columns that tell rows apart, ``doc_id`` among them. A document without an id has no label.
+    """
+    found = text_statistics(docs.select(F.struct(*keys).alias("doc_id"), "text"))
+    statistics = staged(found.select("doc_id.*", *STATISTICS), "text-statistics")
     known = labels.filter(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).dropDuplicates(["doc_id"])
     model = fit_rules(statistics.join(known, "doc_id"))
-    return statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")).withColumn(
+    return statistics.select(*keys, held_out(F.col("doc_id")).alias("held_out"), model.score().alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 
 
