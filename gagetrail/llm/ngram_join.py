@@ -22,7 +22,7 @@ are not connected after that are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -204,7 +204,11 @@ def shared_entries(texts: DataFrame, n: int, threshold: float, frequency: np.nda
 
 def plausible(pairs: DataFrame, firsts: DataFrame, threshold: float) -> DataFrame:
     """The (a, b) pairs whose sizes and profiles allow the threshold."""
-    side = lambda name: firsts.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("profile").alias(f"profile_{name}"))
+
+    def side(name: str) -> DataFrame:
+        # Only the profiles that some pair needs are moved.
+        needed = firsts.join(pairs.select(F.col(name).alias("set_key")).distinct(), "set_key", "left_semi")
+        return needed.select(F.col("set_key").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("profile").alias(f"profile_{name}"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,32 +227,76 @@ def plausible(pairs: DataFrame, firsts: DataFrame, threshold: float) -> DataFram
     return fitting.select("a", "b", "size_a", "size_b", "profile_a", "profile_b").mapInArrow(run, "a long, b long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Those of the (a, b) pairs whose whole sets, read from the texts, reach the threshold."""
-    pairs = plausible(pairs, firsts, threshold).checkpoint()
-    if pairs.isEmpty():
-        return pairs
+def parities(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Per set one bit for each of at least four times as many classes as it has n-grams, set if their count in the class is odd."""
+    out = []
+    for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
+        classes = 1 << max(3, (4 * (high - low) - 1).bit_length())
+        out.append(np.packbits(np.bincount((grams[low:high] & np.uint64(classes - 1)).astype(np.int64), minlength=classes) & 1).tobytes())
+    return pa.array(out, pa.binary())
+
+
+def fewest_differences(x: np.ndarray, y: np.ndarray) -> int:
+    """How many n-grams two sets differ in at least, by their parities."""
+    while len(x) != len(y):  # the one with more classes is folded: a count is odd if one of its halves is
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
+def differences(x: np.ndarray, y: np.ndarray) -> int:
+    """How many n-grams two whole sets differ in."""
+    x, y = x.view(np.uint64), y.view(np.uint64)
+    return len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+
+
+def compared(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, threshold: float,
+             describe: Callable[[np.ndarray, np.ndarray], pa.Array], differ: Callable[[np.ndarray, np.ndarray], int]) -> DataFrame:
+    """Those of the (a, b) pairs whose sets differ little enough for the threshold, by what ``describe`` makes of them.
+
+    A pair meets at its ``a``: what describes ``a`` is sent there once, and what
+    describes ``b`` once for each of its pairs.
+    """
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            grams, first = shingle_sets(part, n)
-            yield pa.RecordBatch.from_arrays([part.column("set_key"), binary_rows(grams, first)], ["set_key", "grams"])
+            keys = part.column("set_key").to_numpy()
+            new = np.append(True, keys[1:] != keys[:-1])  # the rows of one text follow each other; it is read once
+            grams, first = shingle_sets(part.take(pa.array(np.flatnonzero(new))), n)
+            own = pa.array(np.cumsum(new) - 1)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("meet"), part.column("set_key"), pa.array(np.diff(first)).take(own), describe(grams, first).take(own)],
+                ["meet", "set_key", "size", "data"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep[i] = common >= threshold * (len(x) + len(y) - common) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            most = (1 - threshold) / (1 + threshold) * sizes + 1e-9
+            data = zip(batch.column("data_a"), batch.column("data_b"))
+            keep = [differ(*(np.frombuffer(x.as_buffer(), np.uint8) for x in both)) <= limit for both, limit in zip(data, most)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    ends = pairs.select(F.col("a").alias("meet"), F.col("b").alias("set_key")).union(pairs.select("a", "a").distinct())
+    # Written first: with its size known, a small list is sent to the texts, not the texts to it.
+    wanted = staged(ends.join(firsts.select("set_key", "first_id"), "set_key"), "ngram-wanted")
+    sets = lambda rows: texts.join(rows, texts["doc_id"] == rows["first_id"]).select("meet", "set_key", "text").mapInArrow(
+        read_sets, "meet long, set_key long, size long, data binary")
+    one = sets(wanted.filter("meet = set_key")).toDF("a", "same", "size_a", "data_a")
+    other = sets(wanted.filter("meet <> set_key")).toDF("a", "b", "size_b", "data_b")
+    return other.join(one, "a").select("a", "b", "size_a", "size_b", "data_a", "data_b").mapInArrow(compare, "a long, b long")
 
-    members = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    wanted = firsts.select("set_key", "first_id").join(members, "set_key")
-    sets = staged(texts.join(wanted, texts["doc_id"] == wanted["first_id"]).select("set_key", "text")
-                  .mapInArrow(read_sets, "set_key long, grams binary"), "ngram-candidates")
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+
+def verified(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Those of the (a, b) pairs whose whole sets, read from the texts, reach the threshold.
+
+    Most pairs that are not links are ruled out by parities, a tenth of the size of the sets.
+    """
+    pairs = staged(plausible(staged(pairs, "ngram-pairs"), firsts, threshold), "ngram-pairs")
+    for describe, differ in ((parities, fewest_differences), (binary_rows, differences)):
+        if pairs.isEmpty():
+            break
+        pairs = staged(compared(pairs, texts, firsts, n, threshold, describe, differ), "ngram-pairs")
+    return pairs
 
 
 def near_duplicate_groups(docs: DataFrame, n: int = N, threshold: float = 0.75) -> DataFrame:
