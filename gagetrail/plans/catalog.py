@@ -30,11 +30,11 @@ from gagetrail.operators.joins import join_event_readings as _join_event_reading
 from gagetrail.operators.joins import join_gage_events as _join_gage_events
 from gagetrail.operators.sorts import order_by_recency as _order_by_recency
 from gagetrail.operators import merge
-from gagetrail.operators.joins import salted_join
+from gagetrail.operators.joins import fits_broadcast, salted_join
 from gagetrail.operators.keys import event_key, gage_key
 from gagetrail.operators.aggregates import load_counts
 from gagetrail.plans import (
-    audit, corrections, exports, folder_import, header_import, histories, reviews, sheet_batch, sheet_import, summary, sync,
+    audit, corrections, exports, folder_import, header_import, histories, percentiles, reviews, sheet_batch, sheet_import, summary, sync, timelines,
 )
 from gagetrail.sources import workbooks
 from gagetrail.plans.store import CalibrationStore, TableState
@@ -315,8 +315,10 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     accepted, _ = quality.quarantine(_import_batch(spark, folder))
     registry = _t(spark, folder, "gage_registry").select(
         F.col("serial_number").alias("_s"), F.col("id").cast("string").alias("_stored_id"))
-    joined = salted_join(accepted.select("_file", "_row", "serial_number"), registry,
-                         "serial_number", "_s", ["_file", "_row"], "left")
+    keys = accepted.select("_file", "_row", "serial_number")
+    if not fits_broadcast(registry):
+        keys = keys.checkpoint()  # the salted join reads them twice; the rules run once
+    joined = salted_join(keys, registry, "serial_number", "_s", ["_file", "_row"], "left")
     return joined.select(
         "_file", "_row", "serial_number",
         F.coalesce(F.col("_stored_id"), gage_key(F.col("serial_number"))).alias("gage_id"),
@@ -622,3 +624,37 @@ def correct_stored_readings(spark: SparkSession, folder: str) -> DataFrame:
 def export_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored gages as nested payloads in JSON files, read back."""
     return corrections.export_histories(spark, *_history(spark, folder), work_dir(spark, "exported_histories"))
+
+
+# -- the history in time --------------------------------------------------------
+
+def trace_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trial record with the calibration in force on its day."""
+    gages, events, _ = _history(spark, folder)
+    return timelines.trace_trials(_t(spark, folder, "trial_records"), gages, events)
+
+
+def due_gages_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many gages were uncalibrated, due and up to date on every day."""
+    gages, events, _ = _history(spark, folder)
+    return timelines.due_gages_by_day(gages, events)
+
+
+def interval_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How often gages are out of range, by months since their previous calibration."""
+    return timelines.interval_reliability(*_history(spark, folder))
+
+
+def deviation_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """When each gage type's deviations shifted most."""
+    return timelines.deviation_shift(*_history(spark, folder))
+
+
+def deviation_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme deviations after loading every workbook on top of the stored readings."""
+    state = work_dir(spark, "deviation_sketches")
+    percentiles.add_loads(percentiles.stored_deviations(*_history(spark, folder)), F.lit("stored"), state)
+    batch = _import_batch(spark, folder).select("_file", "gage_type", *READING_COLUMNS, _clean().alias("_ok")).checkpoint()
+    loaded = reshape.unpivot_readings(batch, ["_file", "gage_type", "_ok"]).filter("_ok")
+    percentiles.add_loads(loaded, F.col("_file"), state)
+    return percentiles.deviation_percentiles(spark, state)

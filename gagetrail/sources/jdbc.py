@@ -2,9 +2,9 @@
 
 Spark's JDBC writer cannot upsert and is not atomic across partitions, so the
 merges run in Spark first and each finished table is written whole to a
-staging table; once every staging table is written, one transaction renames
-the staging tables over the live ones. Readers of the database see either the
-old tables or the new ones.
+staging table; once every staging table is written, one transaction replaces
+the rows of the live tables by theirs. Readers of the database see either the
+old rows or the new ones, and views and foreign keys on the tables stay.
 """
 
 from __future__ import annotations
@@ -23,8 +23,11 @@ def write_staging(df: DataFrame, url: str, table: str, properties: dict[str, str
     return staging
 
 
-def swap_tables(spark: SparkSession, url: str, tables: list[str], properties: dict[str, str]) -> None:
-    """In one transaction, move each staging table over its live table."""
+def swap_tables(spark: SparkSession, url: str, tables: dict[str, list[str]], properties: dict[str, str]) -> None:
+    """In one transaction, replace the rows of each live table by those of its staging table.
+
+    ``tables`` maps names to columns, referenced tables before those that refer to them.
+    """
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -36,11 +39,12 @@ def swap_tables(spark: SparkSession, url: str, tables: list[str], properties: di
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        for t in tables:
-            stmt.execute(f"DROP TABLE IF EXISTS {t}__old")
-            stmt.execute(f"ALTER TABLE IF EXISTS {t} RENAME TO {t}__old")
-            stmt.execute(f"ALTER TABLE {t}__staging RENAME TO {t}")
-            stmt.execute(f"DROP TABLE IF EXISTS {t}__old")
+        for t in reversed(tables):
+            stmt.execute(f"DELETE FROM {t}")
+        for t, columns in tables.items():
+            names = ", ".join(f'"{c}"' for c in columns)
+            stmt.execute(f"INSERT INTO {t} ({names}) SELECT {names} FROM {t}__staging")
+            stmt.execute(f"DROP TABLE {t}__staging")
         conn.commit()
     except Exception:
         conn.rollback()
@@ -51,10 +55,13 @@ def swap_tables(spark: SparkSession, url: str, tables: list[str], properties: di
 
 def deliver_to_database(spark: SparkSession, tables: dict[str, DataFrame], url: str,
                         properties: dict[str, str], partitions: int | None = None) -> None:
-    """Write every table to its staging table, then swap all of them at once."""
+    """Write every table to its staging table, then replace the live rows of all of them at once.
+
+    The live tables must exist; give referenced tables first.
+    """
     for name, df in tables.items():
         write_staging(df, url, name, properties, partitions)
-    swap_tables(spark, url, list(tables), properties)
+    swap_tables(spark, url, {name: df.columns for name, df in tables.items()}, properties)
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict[str, str],

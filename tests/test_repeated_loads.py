@@ -141,3 +141,20 @@ def test_payload_lines_that_are_lists_are_set_aside(spark):
     good, bad = read_payload_files(spark, f"{folder}/in", f"{folder}/parsed")
     assert [r["_row"] for r in good.collect()] == [1]
     assert sorted(r["raw"] for r in bad.collect()) == sorted(lines[1:])
+
+
+def test_plain_append_takes_repeated_and_missing_serials(spark):
+    path = "/u/gage_upload_1.xlsx"
+    files = spark.createDataFrame([(path, "/u", "gage_upload_1.xlsx", 1, None, ["MAIN_INPUT"], "MAIN_INPUT")], FILES)
+    rows = [["serial_number", "date_calibrated", "notes"], ["Z", "2024-06-01", "stored already"], ["G1", None, "a"], ["G1", None, "a"], [None, None, "no serial"]]
+    cells = spark.createDataFrame([(path, "MAIN_INPUT", i + 1, r, ["text" if x else None for x in r]) for i, r in enumerate(rows)], CELLS)
+    columns = "id long, " + ", ".join(f"{c} {'date' if c == 'date_calibrated' else 'string'}" for c in header_import.INSERT_COLUMNS)
+    current = spark.createDataFrame([(7, "Z", *[None] * (len(header_import.INSERT_COLUMNS) - 1), None)], columns + ", updated_at timestamp_ntz")
+    ts = F.lit(RUN_TS).cast("timestamp_ntz")
+    inserted, verdicts = header_import.append_batches(header_import.header_records(files, cells), ts)
+    table = header_import.with_new_rows(current, inserted).collect()
+    assert verdicts.first()["accepted"]
+    assert sorted((r["id"], r["serial_number"], r["notes"], str(r["date_calibrated"])) for r in table) == [
+        (7, "Z", None, "None"), (8, "Z", "stored already", "2024-06-01"), (9, "G1", "a", "None"), (10, "G1", "a", "None"),
+        (11, None, "no serial", "None")]
+    assert {str(r["updated_at"]) for r in table if r["id"] > 7} == {RUN_TS}
