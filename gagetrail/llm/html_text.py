@@ -6,7 +6,7 @@ article or most of the page's text is kept whatever its name. Every remaining pa
 points for its length and commas to its container, half to the next one up, and
 so on; a container's points are discounted by the share of its text that is
 links. The best container is kept whole, and so is all other text of the page
-but lists of links. Where article or main elements hold most of the text, they
+but lists of links. Article and main elements have double points. Where one of them is best, they
 are kept, with the titles, paragraphs and long blocks around them. Spark spreads the pages; a page is one small, independent piece
 of work.
 """
@@ -274,9 +274,18 @@ def main_text(html: str | None) -> str:
     if not nodes:
         return ""
     articles = [n for n in nodes if n.tag in ARTICLES and not n.inside and n.linked * 2 <= n.length]
-    if articles and 2 * sum(n.length - n.linked for n in articles) >= root.length - root.linked:
+    points = lambda n: n.points
+    # The article elements are the page's article unless a container apart from them has more points.
+    around = {id(root)}
+    for node in articles:
+        while node.parent is not None:
+            node = node.parent
+            around.add(id(node))
+    rivals = [n for n in nodes if not n.inside and n.tag not in ARTICLES and id(n) not in around] if articles else nodes
+    best = max(rivals, key=points, default=None)
+    if articles and (best is None or max(map(points, articles)) >= best.points):
         return " ".join(blocks(select(root, articles, True)))
-    return " ".join(blocks(select(root, [*articles, max(nodes, key=lambda n: n.points)], False)))
+    return " ".join(blocks(select(root, [*articles, best], False)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

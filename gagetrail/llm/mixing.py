@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gagetrail.llm.shuffle import staged
+from gagetrail.operators.joins import salted_join
 from gagetrail.operators.keys import number_rows
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -65,11 +66,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repe
     targets = source_targets(sizes, weights, most_repeats).checkpoint()
     placed = number_rows(sizes, ["no_source", "name", "size", "doc_id"], 0, "place").checkpoint()
     begins = placed.groupBy("no_source", "name").agg(F.min("place").alias("begin"))
-    sources = targets.join(begins, ["no_source", "name"])
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("no_source", "name", F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    key = F.concat(F.when(F.col("no_source"), "0").otherwise("1"), "name")
+    # Written first: with its size known, a short list of sources is sent to the documents; a long one meets them spread out.
+    sources = staged(targets.join(begins, ["no_source", "name"]).select(
+        key.alias("of"), "source_size", "target", "begin", rate.alias("rate"), offset.alias("offset")), "mix-sources")
     rank = F.col("place") - F.col("begin")
     crossed = F.floor((rank + 1) * F.col("rate") + F.col("offset")) - F.floor(rank * F.col("rate") + F.col("offset"))
-    return (placed.join(sources.withColumn("rate", rate).withColumn("offset", offset), ["no_source", "name"])
+    return (salted_join(placed.withColumn("from", key), sources, "from", "of", ["place"])
             .select("doc_id", F.when(~F.col("no_source"), F.col("name")).alias("source"), "size", "source_size", "target",
                     crossed.cast("long").alias("copies")))

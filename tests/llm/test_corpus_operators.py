@@ -199,6 +199,14 @@ def test_source_mix(docs, nothing, rows):
         targets[r["source"]] = r["target"]
     assert sum(targets.values()) == pytest.approx(sum(size.values()))
     longest = max(r["size"] for r in mix)
+    # Weights 5, 2, 1 in the order of names, null last; what a capped source cannot take is shared by the others.
+    weights, expected = dict(zip(sorted(size, key=lambda s: (s is None, s or "")), (5, 2, 1, 5))), {}
+    while len(expected) < len(size):
+        free = {s: w for s, w in weights.items() if s not in expected}
+        share = (sum(size.values()) - sum(expected.values())) / sum(free.values())
+        full = {s: 3 * size[s] for s, w in free.items() if w * share > 3 * size[s]}
+        expected |= full or {s: w * share for s, w in free.items()}
+    assert targets == pytest.approx(expected)
     assert all(abs(taken[s] - targets[s]) <= longest for s in size) and all(targets[s] <= 3 * size[s] + 1e-6 for s in size)
     again = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(docs.repartition(5)).collect()}
     assert again == {r["doc_id"]: r["copies"] for r in mix}
@@ -275,6 +283,17 @@ def test_all_text_outside_the_best_container(page, text):
     assert html_text.main_text(f"<body>{page}<footer>End</footer></body>") == text.strip()
 
 
+SENTENCE = "A sentence of the text, with commas, and words. "
+TAIL = "<div>Signed by the author</div>"
+
+
+@pytest.mark.parametrize("in_article, outside, whole", [(9, 4, False), (4, 12, True), (12, 6, False), (5, 14, True), (8, 3, False), (3, 9, True), (10, 2, False), (4, 10, True)])
+def test_points_decide_between_an_article_element_and_another_container(in_article, outside, whole):
+    """Text beside the article element is only short remarks if the element has the most points, and part of the article if not."""
+    page = f"<body><article>{f'<p>{SENTENCE}</p>' * in_article}</article><section>{f'<p>{SENTENCE}</p>' * outside}</section>{TAIL}</body>"
+    assert html_text.main_text(page).endswith("Signed by the author") == whole
+
+
 @pytest.mark.parametrize("element", [
     '<svg width="5" />', "<svg/>", "<svg-icon></svg-icon>", "<script-list></script-list>", '<svg aria-label="a > b"/>', "<iframe src=x>",
     "<svg width=5/><text>drawn</text></svg>", "<SVG\n><title>drawn</title></svg >", "<style>p > a {}</style>", "<script>x = '<svg>'</script>",
@@ -301,6 +320,24 @@ def test_edited_notice_is_still_found(spark):
     assert span["label"] == "mit" and 0.6 <= span["share"] < 1
 
 
+def licenses_of(spark, *texts):
+    found = license_scan.license_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [[s["label"] for s in r["spans"]] for r in sorted(found)]
+
+
+def test_license_words_out_of_order_are_no_license(spark):
+    notice = next(iter(license_scan.NOTICES)).split()
+    pairs = [" ".join(notice[i:i + 2]) for i in range(len(notice) - 1)]
+    assert licenses_of(spark, "of the " * 30, "of this software and " * 50, " x ".join(reversed(pairs)), " ".join(reversed(notice))) == [[]] * 4
+
+
+def test_full_licenses_with_edits(spark):
+    text = license_scan.LICENSE_TEXTS["bsd"].replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "Some Made Up Company of Somewhere Ltd").replace("must", "shall")
+    mit = license_scan.LICENSE_TEXTS["mit"]
+    found = licenses_of(spark, f"Copyright 2020. {text} End.", f"{mit} {mit}", "nothing")
+    assert set(found[0]) == {"bsd"} and found[1].count("mit") == 4 and found[2] == []  # the notice and the full text, each twice
+
+
 def test_repeated_lines(docs, nothing, rows):
     earlier, expected = [], {}
     for i, t, _ in rows:
