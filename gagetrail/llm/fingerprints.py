@@ -1,8 +1,8 @@
 """SimHash fingerprints of documents, and groups of documents with near fingerprints.
 
-The terms of a text are its runs of up to three consecutive words. Each term's
-64-bit hash votes on the 64 bits of the fingerprint, for a set bit or against,
-with the term's length as its weight; the sign of each sum is the bit. Texts
+The terms of a text are its words in lower case, weighted by their length and how
+often they occur. Each term's 64-bit hash votes on the 64 bits of the fingerprint,
+for a set bit or against, with its weight; the sign of each sum is the bit. Texts
 that share most of their terms differ in few bits.
 
 To find all fingerprints within a Hamming radius, the 64 bits are cut into
@@ -24,26 +24,25 @@ from pyspark.sql import functions as F
 from gagetrail.llm.components import linked_groups
 
 BITS = 64
-#: A run of up to three words, found from each word on without consuming the next.
-TERM = r"(?=(\S+(?: \S+){0,2}))\S+"
+#: A word: letters, digits and all characters beyond ASCII.
+TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Two 32-bit counters in one 64-bit sum: bits j and j + 32 of every hash.
 PAIR = (1 << 32) + 1
-#: Radius and blocks for near copies of ordinary documents. Of copies with one word changed, 9 in 10 are within 6 bits,
-#: with 2% of the words changed 4 in 10; unrelated texts are hardly ever within 12.
-COPIES = {"radius": 6, "blocks": 9}
+#: Radius and blocks for near copies of ordinary documents. Of copies with one word changed, 9 in 10 are within 4 bits,
+#: with 2% of the words changed 3 in 4; of unrelated texts hardly any. Unweighted words bring copies closer, but other texts too.
+COPIES = {"radius": 4, "blocks": 7}
 
 
 def fingerprints(docs: DataFrame, key: list[str]) -> DataFrame:
     """(*key, fingerprint) for the ``text`` of each row, as a signed 64-bit integer.
 
-    Equal texts have equal fingerprints; white space between words does not
-    count. A null or empty text has the fingerprint 0. Rows with equal keys count
-    as one text. Votes are summed before the shuffle, so a long text is never
-    gathered in one place. A text's terms may total up to 4 billion characters.
+    Equal texts have equal fingerprints; letter case, punctuation and the order of
+    words do not count. A text without words has the fingerprint 0. Rows with equal
+    keys count as one text. Votes are summed before the shuffle, so a long text is
+    never gathered in one place. A text's words may total up to 4 billion characters.
     """
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))
-    terms = docs.select(*key, F.explode_outer(F.regexp_extract_all(words, F.lit(TERM), F.lit(1))).alias("term"))
-    votes = terms.select(*key, F.xxhash64("term").alias("hash"), F.coalesce(F.length("term"), F.lit(0)).cast("long").alias("weight"))
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TERM), F.lit(0))
+    votes = docs.select(*key, F.explode_outer(words).alias("term")).select(*key, F.xxhash64("term").alias("hash"), F.coalesce(F.length("term"), F.lit(0)).cast("long").alias("weight"))
     half = BITS // 2
     sums = votes.groupBy(*key).agg(F.sum("weight").alias("all"), *[
         F.sum(F.shiftright("hash", j).bitwiseAND(F.lit(PAIR)) * F.col("weight")).alias(f"bits{j}") for j in range(half)])
@@ -68,14 +67,15 @@ def near_fingerprints(found: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     """
     if not 0 <= radius < blocks:
         raise ValueError("radius must be smaller than the number of blocks")
-    distinct = found.select("fingerprint").filter("fingerprint IS NOT NULL").distinct().checkpoint()
+    spread = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fingerprint is small, but it has many keys
+    distinct = found.select("fingerprint").filter("fingerprint IS NOT NULL").repartition(spread, "fingerprint").distinct().checkpoint()
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     tables = F.array(*[F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("bits"))
                        for i, m in enumerate(signed)])
     rows = distinct.select("fingerprint", F.explode(tables).alias("at")).select(
-        F.xxhash64("at.table", "at.bits").alias("bucket"), F.col("fingerprint").alias("node"))
+        F.xxhash64("at.table", "at.bits").alias("bucket"), F.col("fingerprint").alias("node")).repartition("bucket")
     shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = rows.join(shared.select("bucket"), "bucket").checkpoint()
     near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= radius

@@ -372,6 +372,19 @@ def test_fingerprints(docs, nothing, rows):
     assert fingerprints.fingerprints(nothing, ["doc_id"]).count() == 0
 
 
+def test_fingerprint_bits(spark, docs, rows):
+    """The signs of the summed votes of all words, one word after the other."""
+    terms = sorted({w for _, t, _ in rows for w in alphanumeric((t or "").lower())})
+    hashes = dict(spark.createDataFrame([(w,) for w in terms], "w string").select("w", F.xxhash64("w")).collect())
+    expected = {}
+    for i, t, _ in rows:
+        votes = [0] * 64
+        for w in alphanumeric((t or "").lower()):
+            votes = [v + (len(w) if hashes[w] >> j & 1 else -len(w)) for j, v in enumerate(votes)]
+        expected[i] = sum(1 << j for j, v in enumerate(votes) if v > 0)
+    assert {r["doc_id"]: r["fingerprint"] % 2**64 for r in fingerprints.fingerprints(docs, ["doc_id"]).collect()} == expected
+
+
 def test_near_copies_share_a_class(spark):
     rng = random.Random(8)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(3000)]
@@ -384,8 +397,8 @@ def test_near_copies_share_a_class(spark):
     found = {r["doc_id"]: r for r in queries.fingerprint_likeness(spark, folder).collect()}
     pairs = [(found[i], found[i + 1]) for i in range(0, 120, 2)]
     bits = [(int(a["fingerprint"], 16) ^ int(b["fingerprint"], 16)).bit_count() for a, b in pairs]
-    assert [a["nearest_class"] == b["nearest_class"] for a, b in pairs] == [n <= 6 for n in bits]
-    assert sum(n <= 6 for n in bits) >= 45 and len({r["nearest_class"] for r in found.values()}) >= 60
+    assert [a["nearest_class"] == b["nearest_class"] for a, b in pairs] == [n <= 4 for n in bits]
+    assert sum(n <= 4 for n in bits) >= 50 and len({r["nearest_class"] for r in found.values()}) >= 60
 
 
 def test_next_document(docs, nothing, rows):
