@@ -29,12 +29,19 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` written once with a number for every row, and the name of that column.
+    """``docs`` with a number for every row, and the name of that column.
 
-    Stages judge rows by this number, so rows without an id, or that share one, are documents of their own.
+    Stages judge rows by this number, so rows without an id, or that share one, are
+    documents of their own. It follows the row's place in the written files of
+    ``docs``, so it is the same each time they are read.
     """
     row = free_name(docs, "_row")
-    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "corpus-rows"), row
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
+
+
+def chosen(rows: DataFrame) -> DataFrame:
+    """Row numbers that a stage decided on, written first: with its size known, a short list is sent to the texts."""
+    return staged(rows, "corpus-chosen")
 
 
 def by_row(rows: DataFrame, row: str, *columns: str) -> DataFrame:
@@ -46,21 +53,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Documents that the quality rules accept. Null and empty texts are scored like any other."""
     rows, row = numbered(docs)
     accepted = score_quality(rows, table(spark, sf_dir, "labels"), ["doc_id", row]).filter("predicted = 1").select(row)
-    return rows.join(accepted, row, "left_semi").drop(row)
+    return rows.join(chosen(accepted), row, "left_semi").drop(row)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group. Documents without words are no duplicates of each other."""
     rows, row = numbered(docs)
     first = near_duplicate_groups(by_row(rows, row, "text")).filter("doc_id = component_id").select(F.col("doc_id").alias(row))
-    return rows.join(first, row, "left_semi").drop(row)
+    return rows.join(chosen(first), row, "left_semi").drop(row)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share too little text with the benchmark to spoil it."""
     rows, row = numbered(docs)
     found = contamination(by_row(rows, row, "text"), table(spark, sf_dir, "benchmark"))
-    return rows.join(found.filter("contaminated").select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
+    return rows.join(chosen(found.filter("contaminated").select(F.col("doc_id").alias(row))), row, "left_anti").drop(row)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +76,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     times = free_name(rows, "_times")
     copies = mix_sources(by_row(rows, row, "source", "text")).filter("copies > 0")
     copies = copies.select(F.col("doc_id").alias(row), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(times))
-    return rows.join(copies, row).drop(row, times)
+    return rows.join(chosen(copies), row).drop(row, times)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
