@@ -19,13 +19,13 @@ from gagetrail.llm.html_text import extract_pages
 from gagetrail.llm.license_scan import labels_of, license_spans
 from gagetrail.llm.line_dedup import repeated_line_numbers
 from gagetrail.llm.mixing import mix_sources
-from gagetrail.llm.neighbours import with_next_text
 from gagetrail.llm.ngram_join import near_duplicate_groups
 from gagetrail.llm.personal_data import KINDS, personal_data
 from gagetrail.llm.quality_rules import STATISTICS, fit_rules, text_statistics
 from gagetrail.llm.shuffle import staged
 from gagetrail.llm.substring_dedup import remove_repeated_passages
 from gagetrail.llm.token_files import read_token_files, write_token_files
+from gagetrail.operators.joins import salted_join
 from gagetrail.session import work_dir
 
 
@@ -82,27 +82,29 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
-    """How near each document's fingerprint stays to that of an edited copy, and to the next document's.
+def fingerprint_likeness(texts: DataFrame) -> DataFrame:
+    """How near each document's fingerprint is to that of an edited copy, and to that of another document.
 
-    The edited copy has its last third replaced by the beginning of the next
-    document. ``nearest_class`` names the group of fingerprints the document's
+    ``texts`` has the columns ``doc_id``, ``text``, ``edited`` (the copy) and
+    ``next_id`` (the other document). Rows that share an id give one row, of the
+    longest text. ``nearest_class`` names the group of fingerprints that the document's
     belongs to.
     """
-    third = F.floor(F.length("text") / 3).cast("int")
-    edited = F.concat(F.expr("left(text, length(text) - int(floor(length(text) / 3)))"), F.substring("next_text", F.lit(1), third))
-    pairs = with_next_text(table(spark, folder, "documents")).withColumn("edited", edited)
-    texts = pairs.select("doc_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"))
-    )).alias("version")).select("doc_id", "version.*")
-    found = fingerprints(texts, ["doc_id", "is_edited"]).checkpoint()
-    own = found.filter("NOT is_edited").select("doc_id", "fingerprint")
-    changed = found.filter("is_edited").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    digests = pairs.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    # Length and digest travel with the votes, so that the texts are read once.
+    versions = F.array(F.struct(F.col("text").alias("text"), F.length("text").cast("long").alias("n_chars"), F.lit(None).cast("binary").alias("digest")),
+                       F.struct(F.col("edited").alias("text"), F.lit(None).cast("long").alias("n_chars"), F.unhex(F.sha2("edited", 256)).alias("digest")))
+    found = fingerprints(texts.select("doc_id", "next_id", F.explode(versions).alias("version")).select("doc_id", "next_id", "version.*"),
+                         ["doc_id", "next_id", "n_chars", "digest"])
+    own, copy = F.struct("n_chars", "fingerprint", "next_id"), F.struct("digest", "fingerprint")
+    judged = staged(found.groupBy("doc_id").agg(F.max(F.when(F.col("digest").isNull(), own)).alias("own"),
+                                                F.max(F.when(F.col("digest").isNotNull(), copy)).alias("copy"))
+                    .select("doc_id", "own.*", F.col("copy.digest").alias("digest"), F.col("copy.fingerprint").alias("edited_fingerprint")), "fingerprints")
+    following = judged.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("next_fingerprint"))
+    classes = near_fingerprints(judged, **COPIES).withColumnRenamed("fingerprint", "member")
     name = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0")
-    return (digests.join(own, "doc_id").join(changed, "doc_id").join(following, "next_id").join(near_fingerprints(own, **COPIES), "fingerprint")
-            .select("doc_id", "n_chars", "edited_sha256", name("fingerprint").alias("fingerprint"),
+    # Many copies of one text have one fingerprint, so its rows meet their class spread out.
+    return (salted_join(judged.join(following, F.col("next_id") == F.col("other")), classes, "fingerprint", "member", ["doc_id"])
+            .select("doc_id", "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"), name("fingerprint").alias("fingerprint"),
                     name("edited_fingerprint").alias("edited_fingerprint"),
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),

@@ -7,6 +7,7 @@ source, and columns named like the operators' own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -392,9 +393,11 @@ def test_near_copies_share_a_class(spark):
     for _ in range(60):  # made-up texts, each with a copy in which one word differs
         words = rng.choices(vocabulary, k=rng.randint(60, 300))
         texts += [" ".join(words), " ".join([*words[:30], "changed", *words[31:]])]
-    folder = tempfile.mkdtemp(prefix="copies-")
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
-    found = {r["doc_id"]: r for r in queries.fingerprint_likeness(spark, folder).collect()}
+    rows = [(i, i ^ 1, t, texts[i ^ 1]) for i, t in enumerate(texts)]
+    given = spark.createDataFrame(rows, "doc_id long, next_id long, text string, edited string")
+    found = {r["doc_id"]: r for r in queries.fingerprint_likeness(given).collect()}
+    assert len(found) == len(texts) and all(r["near_edited"] == r["near_next"] and r["n_chars"] == len(texts[i]) for i, r in found.items())
+    assert all(r["edited_sha256"] == hashlib.sha256(texts[i ^ 1].encode()).hexdigest() for i, r in found.items())
     pairs = [(found[i], found[i + 1]) for i in range(0, 120, 2)]
     bits = [(int(a["fingerprint"], 16) ^ int(b["fingerprint"], 16)).bit_count() for a, b in pairs]
     assert [a["nearest_class"] == b["nearest_class"] for a, b in pairs] == [n <= 4 for n in bits]
