@@ -34,7 +34,7 @@ from gagetrail.operators.joins import fits_broadcast, salted_join
 from gagetrail.operators.keys import event_key, gage_key
 from gagetrail.operators.aggregates import load_counts
 from gagetrail.plans import (
-    audit, corrections, exports, folder_import, header_import, histories, percentiles, reviews, sheet_batch, sheet_import, summary, sync, timelines,
+    audit, corrections, exports, folder_import, header_import, histories, migrations, percentiles, reviews, sheet_batch, sheet_import, summary, sync, timelines,
 )
 from gagetrail.sources import workbooks
 from gagetrail.plans.store import CalibrationStore, TableState
@@ -626,6 +626,12 @@ def export_histories(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.export_histories(spark, *_history(spark, folder), work_dir(spark, "exported_histories"))
 
 
+def migrate_current_gages(spark: SparkSession, folder: str) -> DataFrame:
+    """What moving each row of the flat table into the gage and event tables did."""
+    store = new_store(spark, folder, "migrate_current_gages")
+    return migrations.migrate_current_gages(store, _t(spark, folder, "current_gages"), DEFAULT_LOAD_ID, DEFAULT_RUN_TS)
+
+
 # -- the history in time --------------------------------------------------------
 
 def trace_trials(spark: SparkSession, folder: str) -> DataFrame:
