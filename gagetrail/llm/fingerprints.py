@@ -76,7 +76,8 @@ def near_fingerprints(found: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
                        for i, m in enumerate(signed)])
     rows = distinct.select("fingerprint", F.explode(tables).alias("at")).select(
         F.xxhash64("at.table", "at.bits").alias("bucket"), F.col("fingerprint").alias("node")).repartition("bucket")
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    # Compares nodes instead of counting them: with the same columns as the join, both use one shuffle.
+    shared = rows.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
     buckets = rows.join(shared.select("bucket"), "bucket").checkpoint()
     near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= radius
     groups = linked_groups(buckets, lambda pairs: pairs.filter(near(F.col("a"), F.col("b"))),
