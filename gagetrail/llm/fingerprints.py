@@ -68,7 +68,7 @@ def near_fingerprints(found: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     if not 0 <= radius < blocks:
         raise ValueError("radius must be smaller than the number of blocks")
     spread = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fingerprint is small, but it has many keys
-    distinct = found.select("fingerprint").filter("fingerprint IS NOT NULL").repartition(spread, "fingerprint").distinct().checkpoint()
+    distinct = found.select("fingerprint").filter("fingerprint IS NOT NULL").distinct().repartition(spread, "fingerprint").checkpoint()
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
