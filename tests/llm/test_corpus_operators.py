@@ -13,6 +13,7 @@ import random
 import re
 import tempfile
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +25,7 @@ from gagetrail.llm import (
 )
 from gagetrail.llm.components import connected_components, linked_groups
 from gagetrail.llm.neighbours import with_next_text
+from gagetrail.session import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, slice string, words string, score double, component_id string"
 ASCII_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -358,6 +360,20 @@ def test_repeated_lines(docs, nothing, rows):
     assert line_dedup.repeated_line_numbers(nothing).count() == 0
 
 
+def test_lines_are_compared_with_little_disk(spark):
+    """What is written to find repeated lines stays below half the size of the text."""
+    rng = random.Random(5)
+    made_up = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(3000)]
+    lines = [" ".join(rng.sample(made_up, 30)) for _ in range(6000)]
+    lines[4000:4300] = [f"{line} again" for line in lines[:300]]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i * 20: i * 20 + 20])) for i in range(300)], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:")) / "gagetrail"
+    before = set(folder.glob("line-*"))
+    assert line_dedup.repeated_line_numbers(docs).agg({"n_removed": "sum"}).first()[0] == 300
+    written = sum(f.stat().st_size for path in set(folder.glob("line-*")) - before for f in path.glob("*.parquet"))
+    assert written < sum(map(len, lines)) / 2
+
+
 def test_fingerprints(docs, nothing, rows):
     found = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprints(docs, ["doc_id"]).collect()}
     text = {i: t for i, t, _ in rows}
