@@ -66,12 +66,24 @@ def rarest_first(word_hashes: Column, ranks: Column) -> Column:
     return F.sort_array(F.transform(word_hashes, lambda h: h.bitwiseXOR(F.get(ranks, slot(h)))))
 
 
+def flag(hash: Column) -> Column:
+    """The bit, of 64, that the last bits of a hash name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), hash.bitwiseAND(F.lit(63)).cast("int"))
+
+
+def maybe_among(key: Column, keys: DataFrame) -> Column:
+    """False only for a ``key`` that is not in the one column of ``keys``: one bit for each of 64 * SLOTS classes, as a constant array."""
+    wanted = F.col(keys.columns[0])
+    bits = dict(keys.groupBy(slot(wanted)).agg(F.bit_or(flag(wanted))).collect())  # at most SLOTS rows
+    table = F.split(F.lit(",".join(str(bits.get(s, 0)) for s in range(SLOTS))), ",").cast("array<long>")
+    return F.get(table, slot(key)).bitwiseAND(flag(key)) != 0
+
+
 def parity(word_hashes: Column) -> Column:
     """One bit for each of 64 classes of words, set if the line has an odd number of them.
 
     Two lines differ in at least as many words as their parities differ in bits.
     """
-    flag = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
     return F.aggregate(word_hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(flag(h)))
 
 
@@ -81,10 +93,10 @@ def matching(pairs: DataFrame, texts: DataFrame, firsts: DataFrame, threshold: f
     if pairs.isEmpty():
         return pairs.select(F.col("x").alias("later"))
     wanted = pairs.select(F.col("x").alias("line_key")).union(pairs.select("y")).distinct()
-    # Written first: with its size known, a small list of places is sent to the texts, not the texts to it.
     places = staged(firsts.join(wanted, "line_key").select("line_key", "doc_id", "line_no"), "line-wanted")
-    lines = text_lines(texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi"))
-    sets = staged(lines.withColumn("line_key", F.xxhash64("line")).join(places, ["doc_id", "line_no", "line_key"])
+    # Nearly all other lines are left out where the texts are read, so that the texts are never shuffled.
+    lines = text_lines(texts).withColumn("line_key", F.xxhash64("line")).filter(maybe_among(F.col("line_key"), places.select("line_key")))
+    sets = staged(lines.join(places, ["doc_id", "line_no", "line_key"])
                   .select("line_key", F.struct("doc_id", "line_no").alias("at"), word_set(F.col("line")).alias("words")), "line-sets")
     common = F.size(F.array_intersect("x_words", "y_words"))
     return (pairs.join(sets.toDF("x", "x_at", "x_words"), "x").join(sets.toDF("y", "y_at", "y_words"), "y")
