@@ -112,10 +112,12 @@ def sheet_verdicts(records: DataFrame, current: DataFrame) -> DataFrame:
     stored = current.select("serial_number").filter(F.col("serial_number").isNotNull()).distinct()
     stored_hit = pairs.join(stored, "serial_number", "left_semi").select("_file").distinct() \
         .withColumn("_stored", F.lit(True))
+    # One row per sheet, read by the order below and again by the verdicts.
     sheets = (per_sheet.join(dup, "_file", "left").join(stored_hit, "_file", "left")
               .withColumn("_own", F.array_union("_own", F.array_compact(F.array(
                   F.when(F.col("_dup"), F.lit("serial_number:duplicate")),
-                  F.when(F.col("_stored"), F.lit("serial_number:exists")))))))
+                  F.when(F.col("_stored"), F.lit("serial_number:exists"))))))
+              .checkpoint())
     accepted_sheets = resolve_order(sheets.filter(F.size("_own") == 0).select("_file"),
                                     pairs.select("_file", "serial_number"))
     owner = (pairs.join(accepted_sheets, "_file", "left_semi")
