@@ -78,11 +78,14 @@ def upsert_readings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     Both have id, calibration_id, checkpoint, reading_number and value. A known
     reading keeps its id, other stored readings stay, and merging the same batch
     again changes nothing. Stored readings with an incomplete key match nothing.
+
+    An event's few readings are shuffled and stored side by side, so that the
+    long ids they share compress well.
     """
     key = ["calibration_id", "checkpoint", "reading_number"]
     keyed = F.col(key[0]).isNotNull() & F.col(key[1]).isNotNull() & F.col(key[2]).isNotNull()
     both = stored.filter(keyed).withColumn("_new", F.lit(False)).unionByName(batch.withColumn("_new", F.lit(True)))
-    merged = both.groupBy(*key).agg(
+    merged = both.repartition("calibration_id").groupBy(*key).agg(
         F.min(F.struct("_new", "id")).alias("_first"), F.max(F.struct("_new", "value")).alias("_last"))
     return (merged.select(F.col("_first.id").alias("id"), *key, F.col("_last.value").alias("value"))
             .unionByName(stored.filter(~keyed)))

@@ -32,12 +32,26 @@ def _too_long(expr: Column, limit: int, name: str) -> Column:
 
 
 def keyed_rows(rows: DataFrame, serial_kind: Column | None = None) -> DataFrame:
-    """Rows with a raw serial, one per sheet position."""
+    """Rows with a raw serial."""
     cond = has_key("serial_number")
     if serial_kind is not None:
         zero = (serial_kind == F.lit("number")) & (F.col("serial_number").try_cast("double") == F.lit(0.0))
         cond = cond & ~F.coalesce(zero, F.lit(False))
-    return distinct_rows(rows.filter(cond))
+    return rows.filter(cond)
+
+
+def batch_rows(keyed: DataFrame, columns: list[Column], only: list[str] | None) -> DataFrame:
+    """The given columns of each row, repeated deliveries of a row counted once.
+
+    With ``only``, the rows are worked out before the shuffle, which then
+    carries those columns and a hash that tells different rows of one sheet
+    position apart.
+    """
+    if only is None:
+        return distinct_rows(keyed).select("_file", "_row", *columns)
+    content = F.xxhash64(*keyed.columns, *[F.col(c).isNull() for c in keyed.columns])
+    narrow = keyed.select("_file", "_row", *columns, content.alias("_content")).select("_file", "_row", *only, "_content")
+    return distinct_rows(narrow).drop("_content")
 
 
 def _date(stripped_date: Column, formats, date_kind: Column | None) -> Column:
@@ -65,13 +79,14 @@ def import_errors(s: dict[str, Column], status: Column, date: Column) -> Column:
 
 
 def import_batch(rows: DataFrame, serial_kind: Column | None = None,
-                 date_kind: Column | None = None) -> DataFrame:
+                 date_kind: Column | None = None, only: list[str] | None = None) -> DataFrame:
     """Sheet rows as the normalised import sees them, each with its error list.
 
     Columns: _file, _row, the stripped text cells, ``status`` with its READY
     default, ``raw_date`` (stripped), ``date_calibrated`` (DATE), the nine
     readings as DECIMAL(10,5), ``readings`` (how many are present) and
-    ``errors``. A row is accepted when ``errors`` is empty.
+    ``errors``. A row is accepted when ``errors`` is empty. ``only`` names the
+    columns wanted besides the first two, to shuffle no others.
     """
     keyed = keyed_rows(rows, serial_kind)
     s = {c: strip(c) for c in LAYOUT}
@@ -79,23 +94,23 @@ def import_batch(rows: DataFrame, serial_kind: Column | None = None,
     date = _date(s["date_calibrated"], IMPORT_FORMATS, date_kind)
     values = {c: reading_value(s[c]) for c in READING_COLUMNS}
     present = sum((F.when(s[c].isNotNull(), 1).otherwise(0) for c in READING_COLUMNS), F.lit(0))
-    return keyed.select(
-        "_file", "_row",
+    return batch_rows(keyed, [
         *[(status if c == "status" else s[c]).alias(c) for c in TEXT_CELLS],
         s["date_calibrated"].alias("raw_date"),
         date.alias("date_calibrated"),
         *[values[c].alias(c) for c in READING_COLUMNS],
         present.cast("int").alias("readings"),
         import_errors(s, status, date).alias("errors"),
-    )
+    ], only)
 
 
 def sync_batch(rows: DataFrame, serial_kind: Column | None = None,
-               date_kind: Column | None = None) -> DataFrame:
+               date_kind: Column | None = None, only: list[str] | None = None) -> DataFrame:
     """Sheet rows as the flat sync sees them: only over-long texts are errors.
 
     The procedure cell becomes ``procedure_name``; the date is parsed under the
-    sync formats (adding M/d/yy) and is null when nothing matches.
+    sync formats (adding M/d/yy) and is null when nothing matches. ``only``
+    names the columns wanted, as in ``import_batch``.
     """
     keyed = keyed_rows(rows, serial_kind)
     s = {c: strip(c) for c in LAYOUT}
@@ -104,10 +119,9 @@ def sync_batch(rows: DataFrame, serial_kind: Column | None = None,
     named = {("procedure_name" if c == "procedure" else c): (status if c == "status" else s[c])
              for c in TEXT_CELLS}
     codes = [_too_long(named[c], limit, c) for c, limit in CURRENT_TEXT_LIMITS.items()]
-    return keyed.select(
-        "_file", "_row",
+    return batch_rows(keyed, [
         *[v.alias(k) for k, v in named.items()],
         s["date_calibrated"].alias("raw_date"),
         date.alias("date_calibrated"),
         error_list(codes).alias("errors"),
-    )
+    ], only)
