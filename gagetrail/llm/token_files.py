@@ -36,8 +36,9 @@ HEADER = 7
 #: Share of a block's values that its width must fit.
 FITTING = 0.9
 ROW_IDS = 1 << 18
-#: Distinct words whose ids a Python worker remembers, over all its tasks.
-REMEMBERED = 1_000_000
+#: Words from which on a Python worker forgets those it did not just meet. Most distinct words are
+#: rare, and a million of them take about 400 MB in every worker.
+REMEMBERED = 100_000
 FILE = ("part int, place long, first_id long, n_ids long, doc_ids array<long>, lengths array<long>, "
         "block_starts array<int>, blocks binary")
 
@@ -125,8 +126,8 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED:  # frequent words are in every slice of text, so they stay
+            self.known = {w: self.known[w] for w in distinct if w in self.known}
         new = [w for w in distinct if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()

@@ -16,6 +16,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -441,3 +442,19 @@ def test_quality_rules(spark, docs, data_root):
     odd = quality_rules.text_statistics(docs).select(model.score().alias("s")).collect()
     assert len(odd) == docs.count() and all(0 <= r["s"] <= 1 for r in odd)
     assert quality_rules.fit_rules(found.limit(0)).weights == {}
+
+
+def test_encoder_forgets_rare_words_and_keeps_frequent_ones():
+    from tokenizers import Tokenizer
+    from tokenizers.models import WordLevel
+    from tokenizers.pre_tokenizers import WhitespaceSplit
+
+    from gagetrail.llm.token_files import WordEncoder
+
+    tokenizer = Tokenizer(WordLevel({"often": 1, "?": 0}, unk_token="?"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    encoder = WordEncoder(tokenizer.to_str(), 2)
+    for part in range(4):
+        ids, lengths = encoder.encode(pa.array(["often " + " ".join(f"w{part}-{i}" for i in range(60_000)), None]))
+        assert list(ids[:2]) == [1, 0] and list(lengths) == [60_002, 1]
+    assert "often" in encoder.known and len(encoder.known) < 200_000
