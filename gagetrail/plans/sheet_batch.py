@@ -40,25 +40,36 @@ def keyed_rows(rows: DataFrame, serial_kind: Column | None = None) -> DataFrame:
     return rows.filter(cond)
 
 
-def batch_rows(keyed: DataFrame, columns: list[Column], only: list[str] | None) -> DataFrame:
-    """The given columns of each row, repeated deliveries of a row counted once.
+def stripped_rows(keyed: DataFrame, date_kind: Column | None, only: list[str] | None) -> DataFrame:
+    """Every cell stripped, and ``_datetime``: whether the date is a workbook date-time cell.
 
-    With ``only``, the rows are worked out before the shuffle, which then
-    carries those columns and a hash that tells different rows of one sheet
-    position apart.
+    The rules use most cells several times, so stripping is a projection of its own
+    that happens once per cell. Repeated deliveries of a row are dropped before it,
+    unless ``only`` names the columns wanted: then ``batch_rows`` drops them, by the
+    hash ``_content`` that tells different rows of one sheet position apart.
     """
+    kept = ["_file", "_row"]
     if only is None:
-        return distinct_rows(keyed).select("_file", "_row", *columns)
-    content = F.xxhash64(*keyed.columns, *[F.col(c).isNull() for c in keyed.columns])
-    narrow = keyed.select("_file", "_row", *columns, content.alias("_content")).select("_file", "_row", *only, "_content")
+        keyed = distinct_rows(keyed)
+    else:
+        kept.append(F.xxhash64(*keyed.columns, *[F.col(c).isNull() for c in keyed.columns]).alias("_content"))
+    from_cell = F.lit(False) if date_kind is None else F.coalesce(date_kind == F.lit("datetime"), F.lit(False))
+    return keyed.select(*kept, *[strip(c).alias(c) for c in LAYOUT], from_cell.alias("_datetime"))
+
+
+def batch_rows(found: DataFrame, columns: list[Column | str], only: list[str] | None) -> DataFrame:
+    """The given columns of each row; with ``only``, no others are shuffled to count repeated deliveries once."""
+    if only is None:
+        return found.select("_file", "_row", *columns)
+    narrow = found.select("_file", "_row", *columns, "_content").select("_file", "_row", *only, "_content")
     return distinct_rows(narrow).drop("_content")
 
 
-def _date(stripped_date: Column, formats, date_kind: Column | None) -> Column:
-    parsed = parse_date(stripped_date, formats, stripped=True)
+def _date(formats, date_kind: Column | None) -> Column:
+    parsed = parse_date(F.col("date_calibrated"), formats, stripped=True)
     if date_kind is None:
         return parsed
-    return F.when(date_kind == F.lit("datetime"), datetime_cell_date(stripped_date)).otherwise(parsed)
+    return F.when(F.col("_datetime"), datetime_cell_date(F.col("date_calibrated"))).otherwise(parsed)
 
 
 # Every rule code the normalised import can give a row.
@@ -69,12 +80,11 @@ IMPORT_ERROR_CODES = (
 )
 
 
-def import_errors(s: dict[str, Column], status: Column, date: Column) -> Column:
-    """The rule codes a sheet row breaks under the normalised import."""
+def import_errors(date: Column, values: dict[str, Column]) -> Column:
+    """The rule codes a stripped sheet row breaks under the normalised import, given its parsed date and readings."""
     codes = [F.when(date.isNull(), F.lit("date_calibrated:missing"))]
-    codes += [F.concat(F.lit(f"{c}:"), reading_error(s[c])) for c in READING_COLUMNS]
-    for c, limit in TEXT_LIMITS.items():
-        codes.append(_too_long(status if c == "status" else s[c], limit, c))
+    codes += [F.concat(F.lit(f"{c}:"), reading_error(F.col(c), values[c])) for c in READING_COLUMNS]
+    codes += [_too_long(F.col(c), limit, c) for c, limit in TEXT_LIMITS.items()]
     return error_list(codes)
 
 
@@ -88,19 +98,22 @@ def import_batch(rows: DataFrame, serial_kind: Column | None = None,
     ``errors``. A row is accepted when ``errors`` is empty. ``only`` names the
     columns wanted besides the first two, to shuffle no others.
     """
-    keyed = keyed_rows(rows, serial_kind)
-    s = {c: strip(c) for c in LAYOUT}
-    status = default_status(F.col("status"), SHEET_STATUS_DEFAULT)
-    date = _date(s["date_calibrated"], IMPORT_FORMATS, date_kind)
-    values = {c: reading_value(s[c]) for c in READING_COLUMNS}
-    present = sum((F.when(s[c].isNotNull(), 1).otherwise(0) for c in READING_COLUMNS), F.lit(0))
-    return batch_rows(keyed, [
-        *[(status if c == "status" else s[c]).alias(c) for c in TEXT_CELLS],
-        s["date_calibrated"].alias("raw_date"),
-        date.alias("date_calibrated"),
+    stripped = stripped_rows(keyed_rows(rows, serial_kind), date_kind, only)
+    # Parsed once here; the rules below look at the results.
+    parsed = stripped.withColumns({
+        "status": default_status(F.col("status"), SHEET_STATUS_DEFAULT),
+        "_date": _date(IMPORT_FORMATS, date_kind),
+        **{f"_{c}": reading_value(F.col(c)) for c in READING_COLUMNS},
+    })
+    values = {c: F.col(f"_{c}") for c in READING_COLUMNS}
+    present = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in READING_COLUMNS), F.lit(0))
+    return batch_rows(parsed, [
+        *TEXT_CELLS,
+        F.col("date_calibrated").alias("raw_date"),
+        F.col("_date").alias("date_calibrated"),
         *[values[c].alias(c) for c in READING_COLUMNS],
         present.cast("int").alias("readings"),
-        import_errors(s, status, date).alias("errors"),
+        import_errors(F.col("_date"), values).alias("errors"),
     ], only)
 
 
@@ -112,16 +125,13 @@ def sync_batch(rows: DataFrame, serial_kind: Column | None = None,
     sync formats (adding M/d/yy) and is null when nothing matches. ``only``
     names the columns wanted, as in ``import_batch``.
     """
-    keyed = keyed_rows(rows, serial_kind)
-    s = {c: strip(c) for c in LAYOUT}
-    status = default_status(F.col("status"), SHEET_STATUS_DEFAULT)
-    date = _date(s["date_calibrated"], SYNC_FORMATS, date_kind)
-    named = {("procedure_name" if c == "procedure" else c): (status if c == "status" else s[c])
-             for c in TEXT_CELLS}
+    stripped = stripped_rows(keyed_rows(rows, serial_kind), date_kind, only)
+    cells = stripped.withColumn("status", default_status(F.col("status"), SHEET_STATUS_DEFAULT))
+    named = {("procedure_name" if c == "procedure" else c): F.col(c) for c in TEXT_CELLS}
     codes = [_too_long(named[c], limit, c) for c, limit in CURRENT_TEXT_LIMITS.items()]
-    return batch_rows(keyed, [
+    return batch_rows(cells, [
         *[v.alias(k) for k, v in named.items()],
-        s["date_calibrated"].alias("raw_date"),
-        date.alias("date_calibrated"),
+        F.col("date_calibrated").alias("raw_date"),
+        _date(SYNC_FORMATS, date_kind).alias("date_calibrated"),
         error_list(codes).alias("errors"),
     ], only)

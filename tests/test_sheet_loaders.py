@@ -143,3 +143,20 @@ def test_repeated_rows_count_once_and_partitioning_does_not_matter(spark, edge_r
     one = sorted(map(tuple, sheet_batch.import_batch(edge_rows).collect()))
     many = sorted(map(tuple, sheet_batch.import_batch(doubled.repartition(7)).collect()))
     assert one == many
+
+
+def test_rules_strip_each_cell_once(spark):
+    from gagetrail.plans.sheet_batch import import_batch, sync_batch
+    from gagetrail.schemas import LAYOUT
+
+    rows = spark.createDataFrame([], ", ".join(["_file string, _row long", *[f"{c} string" for c in LAYOUT]]))
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", 10_000)
+    try:
+        for batch in (import_batch, sync_batch):
+            plan = str(batch(rows.repartition(2))._jdf.queryExecution().analyzed())
+            steps = [line for line in plan.splitlines() if "trim(" in line]
+            # Once per cell, and again for a blank status and for the padded day of each date format.
+            assert sum(line.count("trim(") for line in steps) <= len(LAYOUT) + 10
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", shown)
