@@ -1,13 +1,16 @@
 """Typical and extreme deviations per gage type and checkpoint, kept current load by load.
 
-Every load adds a small quantile sketch of its own readings for each group, in a
-folder named by the load. The percentiles of all loads come from merging the
-sketches, so no reading is read twice, and a load that is repeated replaces its
-own sketches only.
+Every load adds a small quantile sketch of its own readings for each group. The
+percentiles of all loads come from merging the sketches, so no reading is read
+twice. The sketches of loads that are added together share files, so many small
+loads do not make many small files. Each is marked with the time it was added: a
+load that is repeated replaces its own sketches only, as its latest ones count.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +34,14 @@ def add_loads(deviations: DataFrame, load: Column, state: str) -> None:
     size = F.abs(F.col("value") * 100_000).cast("long")
     kept = deviations.filter(F.col("value").isNotNull() & F.col("checkpoint").isin("A", "B", "C"))
     sketches = kept.groupBy(load.alias("load"), *GROUP).agg(F.count("*").alias("readings"), F.kll_sketch_agg_bigint(size, F.lit(SKETCH_SIZE)).alias("sketch"))
-    (sketches.repartition("load").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(state))
+    sketches.withColumn("added", F.lit(time.time_ns())).write.mode("append").parquet(state)
 
 
 def deviation_percentiles(spark: SparkSession, state: str) -> DataFrame:
     """Readings and the 50th, 95th and 99th percentile of their magnitude, per gage type and checkpoint, over all loads."""
-    merged = spark.read.parquet(state).groupBy(*GROUP).agg(F.sum("readings").alias("readings"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    sketches = spark.read.parquet(state)
+    latest = sketches.groupBy(F.col("load").alias("of")).agg(F.max("added").alias("last"))
+    valid = sketches.join(latest, F.col("load").eqNullSafe(F.col("of")) & (F.col("added") == F.col("last")), "left_semi")
+    merged = valid.groupBy(*GROUP).agg(F.sum("readings").alias("readings"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     percentile = lambda p: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).cast("decimal(15,0)") / 100_000).cast("decimal(10,5)").alias(f"p{p}")
     return merged.select(*GROUP, "readings", *[percentile(p) for p in (50, 95, 99)])

@@ -88,3 +88,13 @@ def test_percentiles_of_stored_and_loaded_readings(spark, data_root):
         "WHERE r.value IS NOT NULL AND r.checkpoint IN ('A', 'B', 'C')").fetchall()[0][0]
     loaded = catalog.upsert_measurements(spark, folder).filter("value IS NOT NULL").count()
     assert sum(r["readings"] for r in found) == stored + loaded
+
+
+def test_sketches_of_many_loads_share_files(spark):
+    table = spark.range(600).selectExpr("'x' AS gage_type", "'A' AS checkpoint", "CAST(id / 100 AS decimal(10,5)) AS value", "CAST(id % 60 AS string) AS load")
+    state = work_dir(spark, "sketches")
+    percentiles.add_loads(table, F.col("load"), state)
+    assert len(spark.read.parquet(state).inputFiles()) < 30
+    # A load that comes again with other readings replaces its own only.
+    percentiles.add_loads(table.filter("load = '7'").limit(4), F.col("load"), state)
+    assert percentiles.deviation_percentiles(spark, state).first()["readings"] == 594
