@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gagetrail.functions.text import is_blank, strip
 from gagetrail.operators.cleaning import stamp_created
-from gagetrail.operators.joins import salted_join
+from gagetrail.operators.joins import fits_broadcast, salted_join
 from gagetrail.operators.keys import event_key, gage_key
 from gagetrail.operators.merge import merge_latest
 from gagetrail.plans.store import CalibrationStore, TableState, load_key
@@ -82,9 +82,12 @@ def merge_split_gages(store: CalibrationStore, version: str) -> DataFrame:
     # Only the events of split gages meet their readings.
     owned = staged(salted_join(events.select(F.col("id").alias("event"), "gage_id"), members.select("id"), "gage_id", "id", ["event"])
                    .select("event", F.col("gage_id").alias("owner")), "events")
-    measured = store.read("calibration_measurements", state).join(owned, F.col("calibration_id") == F.col("event"))
-    count = lambda rows, name: rows.groupBy(F.col("owner").alias("id")).agg(F.count("*").alias(name))
-    sizes = members.join(count(owned, "events"), "id", "left").join(count(measured, "readings"), "id", "left").fillna(0, ["events", "readings"])
+    readings = store.read("calibration_measurements", state).select("calibration_id", F.lit(1).alias("n"))
+    if not fits_broadcast(owned):  # an event's readings are stored side by side, so one row of each event is shuffled
+        readings = readings.groupBy("calibration_id").agg(F.sum("n").alias("n"))
+    measured = readings.join(owned, F.col("calibration_id") == F.col("event"))
+    total = lambda rows, name: rows.groupBy(F.col("owner").alias("id")).agg(F.sum("n").alias(name))
+    sizes = members.join(total(owned.withColumn("n", F.lit(1)), "events"), "id", "left").join(total(measured, "readings"), "id", "left").fillna(0, ["events", "readings"])
     joined = staged(
         sizes.groupBy("name").agg(F.min(F.struct(-F.col("events"), "serial_number", "id")).alias("stays"),
                                   F.array_sort(F.collect_list(F.struct("serial_number", "id"))).alias("all"),

@@ -233,7 +233,8 @@ class CalibrationStore:
         """
         if resume and self.completed(path):
             return False
-        writer = df.write.mode("overwrite")
+        # The tables hold many long hashed ids, which this codec halves.
+        writer = df.write.mode("overwrite").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)

@@ -68,3 +68,14 @@ def test_split_gages_are_joined_with_their_history(spark):
     assert {e[0]: e[1] for e in events} == {"10": "2", "11": "2", "12": "2", "13": "6", "14": None}
     assert [e[2:] for e in events] == [e[2:] for e in before[1]]
     assert merge_split_gages(store, "second").count() == 0 and contents(store) == [gages, events, readings]
+
+
+def test_stored_tables_are_compact(spark):
+    from gagetrail.session import work_dir
+    from gagetrail.plans.store import CalibrationStore
+
+    store = CalibrationStore(spark, work_dir(spark, "compact"))
+    ids = spark.range(20_000).selectExpr("md5(CAST(id AS string)) AS id").coalesce(1)
+    store.write(ids, f"{store.root}/ids")
+    size = sum(spark.read.format("binaryFile").load(f"{store.root}/ids/*.parquet").select("length").toPandas()["length"])
+    assert size < 20_000 * 25  # of 32 characters each
